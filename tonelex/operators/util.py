@@ -38,3 +38,23 @@ def day_range(spark, first, last, name: str = "lexicon_date") -> DataFrame:
     """One row per calendar day from ``first`` to ``last`` inclusive."""
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias(name))
+
+
+def global_position(df: DataFrame, order_cols: list[str], name: str = "position") -> DataFrame:
+    """Number all rows 1, 2, 3 ... in the order of ``order_cols`` without one-task windows.
+
+    Rows are range-partitioned on the order columns, each partition numbers
+    its own rows, and the row counts of the partitions (one number per
+    partition) give each partition's offset.  The order must be total.
+    """
+    from pyspark.sql import Window
+
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = (df.repartitionByRange(parts, *order_cols)
+              .withColumn("_pid", F.spark_partition_id()))
+    counts = ranged.groupBy("_pid").count()
+    offsets = counts.select("_pid", (F.sum("count").over(Window.orderBy("_pid")) - F.col("count")).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols))
+    return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_pid", "_local", "_offset"))

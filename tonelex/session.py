@@ -22,9 +22,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tonelex",
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  extra: dict | None = None, driver_memory: str = "12g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    In local mode the driver is also the only executor, so its memory is
+    the one that matters.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
