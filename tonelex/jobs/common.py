@@ -20,7 +20,7 @@ from ..params import LexiconParams
 from ..plans.lexicons import DailyLexiconPlan
 from ..session import job_dir
 from ..sources.companies import company_map, company_universe
-from ..sources.news import current_articles
+from ..sources.news import current_articles, latest_rows
 from ..sources.tables import Tables
 
 # The industry the single-industry jobs study: the one with the most news.
@@ -43,6 +43,11 @@ class Context:
     def articles(self) -> DataFrame:
         return current_articles(self.tables.news)
 
+    @cached_property
+    def latest(self) -> DataFrame:
+        """The latest feed row of every article, whatever its publication time."""
+        return latest_rows(self.tables.news)
+
     @cached_property
     def companies(self) -> DataFrame:
         return self.tables.companies

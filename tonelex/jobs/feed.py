@@ -87,30 +87,30 @@ def parse_news_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's lower-cased title, snippet and body."""
-    return mn.article_text(Context(spark, data_dir).articles)
+    return mn.article_text(Context(spark, data_dir).latest)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's text without abbreviation dots and punctuation."""
-    return mn.normalized_text(Context(spark, data_dir).articles)
+    return mn.normalized_text(Context(spark, data_dir).latest)
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's tokens without the compact stop words."""
     ctx = Context(spark, data_dir)
-    return mn.article_tokens(ctx.articles, ctx.stop_words, stemming=False)
+    return mn.article_tokens(ctx.latest, ctx.stop_words, stemming=False)
 
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's stop-word-free tokens reduced to Porter stems."""
     ctx = Context(spark, data_dir)
-    return mn.article_tokens(ctx.articles, ctx.stop_words, stemming=True)
+    return mn.article_tokens(ctx.latest, ctx.stop_words, stemming=True)
 
 
 def extract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """1- to 3-grams of each article's stemmed tokens with their counts."""
     ctx = Context(spark, data_dir)
-    return mn.article_terms(ctx.articles, ctx.stop_words, True, (1, 3)).select(
+    return mn.article_terms(ctx.latest, ctx.stop_words, True, (1, 3)).select(
         "article_id", "term", F.col("tf").cast("long").alias("tf"))
 
 
