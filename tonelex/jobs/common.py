@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.market import price_returns
 from ..operators.mentions import explode_mentions, stop_word_list
+from ..operators.util import bounded_collect
 from ..params import LexiconParams
 from ..plans.lexicons import DailyLexiconPlan
 from ..session import job_dir
@@ -23,10 +24,17 @@ from ..sources.companies import company_map, company_universe
 from ..sources.news import current_articles, latest_rows
 from ..sources.tables import Tables
 
+# Largest company map held as a local table (it is a small dimension table).
+MAX_MAP_ROWS = 1_000_000
 # The industry the single-industry jobs study: the one with the most news.
 DEFAULT_INDUSTRY = "Information Technology"
 
 
+def local_copy(df: DataFrame) -> DataFrame:
+    """A small table computed once and kept as local rows, so later plans do not recompute it."""
+    return df.sparkSession.createDataFrame(bounded_collect(df, MAX_MAP_ROWS), df.schema)
+
+
 @dataclass
 class Context:
     """Clean inputs of one data folder."""
@@ -54,11 +62,11 @@ class Context:
 
     @cached_property
     def company_map(self) -> DataFrame:
-        return company_map(self.companies)[0]
+        return local_copy(company_map(self.companies)[0])
 
     @cached_property
     def universe(self) -> DataFrame:
-        return company_universe(self.companies, self.industry)
+        return local_copy(company_universe(self.companies, self.industry))
 
     @cached_property
     def returns(self) -> DataFrame:

@@ -26,11 +26,17 @@ def build_daily_lexicons(ctx: Context, params: LexiconParams, out_dir: str, firs
     config and day; lexicons to ``<out_dir>/lexicons`` as Parquet.  Rerunning
     replaces only the days written.
     """
+    from pyspark import StorageLevel
+
     plan = ctx.lexicon_plan(params, first, last, days)
     plan.require_news()
     config = params.config_name()
+    # Both outputs read the day scores; keep them instead of computing them twice.
+    scores = plan.score_table.persist(StorageLevel.MEMORY_AND_DISK)
+    plan.__dict__["score_table"] = scores
     store.write_term_rankings(plan.ranking(), f"{out_dir}/rankings", config)
     store.write_lexicons(plan.lexicon(), f"{out_dir}/lexicons", config)
+    scores.unpersist()
     saved = store.read_lexicons_table(ctx.spark, f"{out_dir}/lexicons", config)
     if first is not None:
         saved = saved.filter(F.col("lexicon_date") >= F.lit(plan.first).cast("date"))
