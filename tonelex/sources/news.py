@@ -156,3 +156,74 @@ def empty_state(spark: SparkSession) -> DataFrame:
 def batch_state(batch: DataFrame) -> DataFrame:
     """Article state of a batch of raw feed rows."""
     return _batch_state(batch)
+
+
+# --- lookups -------------------------------------------------------------------------
+
+FETCH_COLUMNS = ["article_id", "title", "snippet", "body", "published", "ingested_at"]
+
+
+def fetch_articles(news: DataFrame, ids: DataFrame) -> DataFrame:
+    """Current text of the articles whose ``article_id`` is in ``ids``.
+
+    A semi join keeps only the feed rows of wanted ids (ids given twice
+    match once; absent ids match nothing) before the latest row per
+    article is picked, so only wanted rows reach that shuffle.  Text is
+    returned as stored, whatever its publication time.
+    """
+    wanted = news.join(ids.select("article_id").distinct(), "article_id", "left_semi")
+    w = Window.partitionBy("article_id").orderBy(F.col("ingested_at").desc())
+    return (wanted.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+            .select(*FETCH_COLUMNS))
+
+
+def merge_batch(old: DataFrame | None, batch: DataFrame):
+    """Merge raw feed rows into an article state.
+
+    Returns ``(old_touched, new_touched, merged)``: the previous state of
+    the articles the batch touches (None without a previous state), their
+    merged state, and the whole new state.  Untouched articles are copied
+    through unchanged; only the touched ones are merged, so the large
+    state is never shuffled against itself.
+    """
+    from ..operators.util import checked_broadcast
+
+    new_state = batch_state(batch)
+    if old is None:
+        return None, new_state, new_state
+    ids = checked_broadcast(new_state.select("article_id"))
+    old_touched = old.join(ids, "article_id", "left_semi")
+    new_touched = merge_states(old_touched, new_state)
+    merged = old.join(ids, "article_id", "left_anti").unionByName(new_touched)
+    return old_touched, new_touched, merged
+
+
+def cumulative_quarantine(old_bad: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Quarantined rows so far plus those of ``batch``, each once."""
+    bad = quarantined_rows(batch)
+    return bad if old_bad is None else old_bad.unionByName(bad).distinct()
+
+
+def upsert_news(store, batch: DataFrame, batch_id: int = -1) -> int | None:
+    """Merge a batch of raw feed rows into the article table of a snapshot store.
+
+    ``store`` is a ``sources.snapshots.SnapshotStore``; its ``articles``
+    table holds the article state (see ``merge_states``) and
+    ``quarantine`` the rows with an unreadable publication time.  Merging
+    a batch that was already merged changes nothing, and a stream batch
+    whose ``batch_id`` is already committed is skipped.  Returns the
+    committed version, or None when skipped.
+    """
+    if batch_id >= 0 and store.has_batch(batch_id):
+        return None
+    _, _, merged = merge_batch(store.read("articles"), batch)
+    bad = cumulative_quarantine(store.read("quarantine"), batch)
+    return store.commit({"articles": merged.select(*STATE_COLUMNS), "quarantine": bad}, batch_id)
+
+
+def read_upserted_news(store) -> DataFrame:
+    """The clean articles of a snapshot store written by ``upsert_news``."""
+    state = store.read("articles")
+    if state is None:
+        return state_to_clean(empty_state(store.spark))
+    return state_to_clean(state)
