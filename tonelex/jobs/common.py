@@ -96,6 +96,15 @@ class Context:
                 setattr(other, name, getattr(self, name))
         return other
 
+    def with_articles(self, articles: DataFrame) -> "Context":
+        """A context over other clean articles (say, a streamed state) that reuses the other inputs."""
+        other = Context(self.spark, self.data_dir, self.industry)
+        for name in ("tables", "companies", "company_map", "universe", "returns", "stop_words"):
+            if name in self.__dict__:
+                setattr(other, name, getattr(self, name))
+        other.articles = articles
+        return other
+
     def lexicon_plan(self, params: LexiconParams | None = None, first: str | None = None, last: str | None = None,
                      days: DataFrame | None = None, articles: DataFrame | None = None,
                      terms: DataFrame | None = None) -> DailyLexiconPlan:

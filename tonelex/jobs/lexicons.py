@@ -45,6 +45,51 @@ def build_daily_lexicons(ctx: Context, params: LexiconParams, out_dir: str, firs
     return saved
 
 
+# Days written per step of an incremental run; a restart redoes at most one step.
+CHUNK_DAYS = 183
+# Longest day range an incremental run lists on the driver (about 270 years).
+MAX_RANGE_DAYS = 100_000
+
+
+def extend_daily_lexicons(ctx: Context, params: LexiconParams, out_dir: str, first: str, last: str,
+                          chunk_days: int = CHUNK_DAYS, max_chunks: int | None = None) -> DataFrame:
+    """Add the lexicons of the days of ``[first, last]`` not saved yet.
+
+    Saved days are those listed in the manifest ``<out_dir>/days_done`` for
+    the parameter set; they are never recomputed or rewritten.  Missing days
+    are built in steps of ``chunk_days`` consecutive days: each step writes
+    its rankings and lexicons with dynamic partition overwrite (so a day
+    half written by a stopped run is replaced, not appended to) and only
+    then records its days in the manifest.  ``max_chunks`` bounds the steps
+    of one run; the next run continues where it stopped.  Returns the saved
+    lexicons of ``[first, last]``.
+    """
+    from pyspark import StorageLevel
+
+    from ..operators.util import bounded_collect, day_range
+
+    spark = ctx.spark
+    config = params.config_name()
+    manifest = f"{out_dir}/days_done"
+    missing = (day_range(spark, first, last)
+               .join(store.days_done(spark, manifest, config), "lexicon_date", "left_anti"))
+    days = sorted(r.lexicon_date for r in bounded_collect(missing, MAX_RANGE_DAYS))
+    steps = [days[i:i + chunk_days] for i in range(0, len(days), chunk_days)]
+    if steps:
+        ctx.lexicon_plan(params, first, last).require_news()
+    for step in steps[:max_chunks]:
+        step_days = spark.createDataFrame([(d,) for d in step], "lexicon_date date")
+        plan = ctx.lexicon_plan(params, step[0].isoformat(), step[-1].isoformat(), step_days)
+        scores = plan.score_table.persist(StorageLevel.MEMORY_AND_DISK)
+        plan.__dict__["score_table"] = scores
+        store.write_term_rankings(plan.ranking(), f"{out_dir}/rankings", config)
+        store.write_lexicons(plan.lexicon(), f"{out_dir}/lexicons", config)
+        scores.unpersist()
+        store.mark_days_done(spark, step_days, manifest, config)
+    saved = store.read_lexicons_table(spark, f"{out_dir}/lexicons", config)
+    return saved.filter(F.col("lexicon_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
 def daily_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative lexicons of every day: lexicon_date, term, polarity, score."""
     ctx = Context(spark, data_dir)
