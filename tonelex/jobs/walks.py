@@ -191,6 +191,14 @@ def walk_forward_live_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
                         "outputs")
 
 
+def walk_forward_neural(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward predictions of a per-walk neural network with dropout and early stopping."""
+    plan = walk_plan(spark, data_dir)
+    preds = plan.neural_predictions(work=Context(spark, data_dir).out("walk_forward_neural", fresh=True))
+    return preds.select("walk", F.col("ticker").alias("code"), "sample_date", "ret", "label", "predicted_label",
+                        "outputs")
+
+
 def walk_forward_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward predicted next returns and the classes they imply."""
     plan = walk_plan(spark, data_dir)

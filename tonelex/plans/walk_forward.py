@@ -222,3 +222,28 @@ class WalkForwardPlan:
         preds = md.predict_naive_bayes(test.select("walk", "ticker", "sample_date", "ret", "label", "features"),
                                        model, KEYS)
         return preds.select("walk", "ticker", "sample_date", "ret", "label", "outputs", "predicted_label", "predicted_ret")
+
+    def neural_predictions(self, net=None, work: str | None = None) -> DataFrame:
+        """Predictions of a per-walk neural network (``operators.neural``).
+
+        The network trains on the walk's training samples, class-weighted,
+        and stops early on the walk's validation rows.  Its inputs are
+        written once to ``<work>/inputs`` so the epochs read a short plan;
+        the training state is checkpointed in ``<work>/state``.
+        """
+        from ..operators import neural as nn
+
+        keys = ["walk", "ticker", "sample_date"]
+        built = self.built_samples().select("ticker", "sample_date", "features")
+        weights = wk.balance_classes(self.training, "weight").select(*keys, "weight")
+        flags = self.validation.select(*keys, "is_validation")
+        train = (self.training.select(*keys, "label").join(built, ["ticker", "sample_date"])
+                 .join(flags, keys).join(weights, keys, "left")
+                 .select("walk", "features", "label", F.coalesce("weight", F.lit(1.0)).alias("weight"),
+                         "is_validation"))
+        if work:
+            train.write.mode("overwrite").parquet(f"{work}/inputs")
+            train = self.spark.read.parquet(f"{work}/inputs")
+        models = nn.fit_networks(train, net, f"{work}/state" if work else None)
+        test = self.test.join(built, ["ticker", "sample_date"]).select(*keys, "ret", "label", "features")
+        return nn.predict_networks(test, models, net)
