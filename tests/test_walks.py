@@ -103,3 +103,42 @@ def test_cluster_vectors_fixed_point():
     assert len(set(labels)) == 3
     assert (np.argmax(u @ c.T, axis=1) == labels).all()
     assert cluster_vectors(np.ones((4, 3)), 3)[1].shape[0] == 1
+
+
+def test_cluster_news_groups_reach_a_fixed_point(spark):
+    """Made-up vectors: tiny groups, repeated vectors, a zero vector and larger groups."""
+    import numpy as np
+
+    from tonelex.operators.features import cluster_news
+
+    rng = np.random.default_rng(5)
+    rows = []
+    sizes = {"A": 1, "B": 2, "C": 3, "D": 7, "E": 40}
+    for ticker, n in sizes.items():
+        for i in range(n):
+            rows.append((ticker, f"{ticker}{i:03d}", [float(v) for v in rng.normal(size=4)]))
+    rows.append(("B", "B999", rows[1][2]))
+    rows.append(("F", "F000", [0.0, 0.0, 0.0, 0.0]))
+    rows.append(("F", "F001", [1.0, 0.0, 0.0, 0.0]))
+    df = spark.createDataFrame(rows, "ticker string, article_id string, vector array<double>")
+    got = cluster_news(df, ["ticker"], k=3).collect()
+    assert sorted(r.article_id for r in got) == sorted(r[1] for r in rows)
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.ticker, []).append(r)
+    vectors = {r[1]: np.array(r[2]) for r in rows}
+    for ticker, members in by_group.items():
+        cents = {r.cluster: np.array(r.centroid) for r in members}
+        assert sorted(cents) == list(range(len(cents))) and len(cents) <= 3
+        for r in members:
+            v = vectors[r.article_id]
+            u = v / np.linalg.norm(v) if np.linalg.norm(v) > 0 else v
+            own = u @ cents[r.cluster]
+            assert all(own >= u @ c - 1e-9 for c in cents.values())
+        for c, cent in cents.items():
+            units = [vectors[r.article_id] / max(np.linalg.norm(vectors[r.article_id]), 1e-300)
+                     for r in members if r.cluster == c]
+            mean = np.mean(units, axis=0)
+            if np.linalg.norm(mean) > 0:
+                assert np.allclose(cent, mean / np.linalg.norm(mean), atol=1e-9)
+    assert len({r.cluster for r in by_group["B"]}) == 2

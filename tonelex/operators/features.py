@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,8 +120,14 @@ def cluster_news(vectors: DataFrame, keys: list[str], k: int = 3, max_iter: int
                  algorithm: str = "skmeans") -> DataFrame:
     """Cluster the article vectors of each group (say, a ticker and a sample date).
 
-    Runs as one ``applyInPandas`` over all groups; a group holds the
-    articles of one company in one look-back window.  Columns: keys,
+    A group of at most ``k`` articles (and, for the cosine algorithms, no
+    zero vector) has one cluster per distinct vector, each
+    its own centroid: that is the fixed point the iteration reaches, so
+    those groups - most company-days - are resolved in the JVM with a
+    window rank.  Larger groups are hash-partitioned and sorted by key and
+    run ``cluster_vectors`` group after group inside ``mapInPandas``, which
+    avoids a Python call per group; a group holds the articles of one
+    company in one look-back window.  Columns: keys,
     article_id, cluster, centroid.
     """
     if algorithm not in CLUSTER_ALGORITHMS:
@@ -131,16 +137,53 @@ def cluster_news(vectors: DataFrame, keys: list[str], k: int = 3, max_iter: int
                                         T.StructField("cluster", T.IntegerType()),
                                         T.StructField("centroid", T.ArrayType(T.DoubleType()))])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("article_id").reset_index(drop=True)
-        x = np.vstack(pdf["vector"].to_numpy()).astype(float)
-        labels, centroids = cluster_vectors(x, k, max_iter, algorithm)
-        out = pdf[keys + ["article_id"]].copy()
-        out["cluster"] = labels.astype("int32")
-        out["centroid"] = [centroids[j].tolist() for j in labels]
-        return out
+    def cluster_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        for _, group in pdf.groupby(keys, sort=False):
+            x = np.vstack(group["vector"].to_numpy()).astype(float)
+            labels, centroids = cluster_vectors(x, k, max_iter, algorithm)
+            out = group[keys + ["article_id"]].copy()
+            out["cluster"] = labels.astype("int32")
+            out["centroid"] = [centroids[j].tolist() for j in labels]
+            parts.append(out)
+        return pd.concat(parts, ignore_index=True) if parts else pdf[keys + ["article_id"]].assign(
+            cluster=pd.Series(dtype="int32"), centroid=pd.Series(dtype=object))
+
+    def run(batches):
+        # Rows arrive sorted by group; a group cut by a batch boundary is
+        # carried over to the next batch.
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[keys].iloc[-1]
+            tail = np.logical_and.reduce([(pdf[c] == last[c]).to_numpy() for c in keys])
+            carry = pdf[tail]
+            if (~tail).any():
+                yield cluster_groups(pdf[~tail])
+        if carry is not None and not carry.empty:
+            yield cluster_groups(carry)
 
-    return vectors.select(*keys, "article_id", "vector").groupBy(*keys).applyInPandas(run, schema)
+    cosine = algorithm in ("skmeans", "kmeans_cosine")
+    vec = F.transform("vector", lambda v: v.cast("double"))
+    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, v: acc + v * v))
+    data = F.transform(vec, lambda v: F.try_divide(v, norm)) if cosine else vec
+    group = Window.partitionBy(*keys)
+    rows = (vectors.select(*keys, "article_id", "vector")
+            .withColumn("_data", data)
+            .withColumn("_zero", F.max((norm == 0).cast("int")).over(group) if cosine else F.lit(0))
+            .withColumn("_n", F.count("*").over(group)))
+    simple = (F.col("_n") <= k) & (F.col("_zero") == 0)
+    small = rows.filter(simple).select(
+        *keys, "article_id",
+        (F.dense_rank().over(group.orderBy("_data")) - 1).cast("int").alias("cluster"),
+        F.col("_data").alias("centroid"))
+    large = (rows.filter(~simple).select(*keys, "article_id", "vector")
+             .repartition(*keys).sortWithinPartitions(*keys, "article_id")
+             .mapInPandas(run, schema))
+    return small.unionByName(large)
 
 
 def build_samples(clusters: DataFrame, samples: DataFrame, keys: list[str], k: int = 3, dim: int = 32) -> DataFrame:

@@ -199,10 +199,25 @@ class WalkForwardPlan:
             inputs = self.cluster_inputs(self.embeddings(lexicon), self.tagged, keys)
         return ft.cluster_news(inputs, keys, p.n_clusters, p.cluster_max_iter, p.cluster_algorithm)
 
+    @cached_property
+    def _shared_samples(self) -> DataFrame:
+        """Samples of the shared embeddings, computed once and checkpointed.
+
+        Training, test and reports all read them; the checkpoint (in the
+        session's shared checkpoint folder) cuts the clustering out of every
+        later plan.
+        """
+        from ..session import work_dir
+
+        work_dir(self.spark)
+        p = self.params
+        built = ft.build_samples(self.clusters(), self.samples, ["ticker", "sample_date"], p.n_clusters, self.dim)
+        return built.checkpoint(eager=True)
+
     def built_samples(self, lexicon: DataFrame | None = None) -> DataFrame:
         p = self.params
         if lexicon is None:
-            return ft.build_samples(self.clusters(), self.samples, ["ticker", "sample_date"], p.n_clusters, self.dim)
+            return self._shared_samples
         keys = ["walk", "ticker", "sample_date"]
         base = self.tagged.select(*keys, "return_date", "ret", "label").distinct()
         return ft.build_samples(self.clusters(lexicon), base, keys, p.n_clusters, self.dim)
