@@ -21,7 +21,7 @@ from ..params import LexiconParams
 from ..plans.lexicons import DailyLexiconPlan
 from ..session import job_dir
 from ..sources.companies import company_map, company_universe
-from ..sources.news import current_articles, latest_rows
+from ..sources.news import article_index, current_articles, latest_rows
 from ..sources.tables import Tables
 
 # Largest company map held as a local table (it is a small dimension table).
@@ -51,6 +51,11 @@ class Context:
     def articles(self) -> DataFrame:
         return current_articles(self.tables.news)
 
+    @cached_property
+    def index(self) -> DataFrame:
+        """The clean articles without text (``sources.news.article_index``)."""
+        return article_index(self.tables.news)
+
     @cached_property
     def latest(self) -> DataFrame:
         """The latest feed row of every article, whatever its publication time."""
@@ -78,7 +83,7 @@ class Context:
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return explode_mentions(self.articles, self.universe)
+        return explode_mentions(self.index, self.universe)
 
     def news_span(self, mentions: DataFrame | None = None) -> tuple[str, str]:
         """Lexicon days covering the whole history of ``mentions``."""
@@ -91,7 +96,7 @@ class Context:
     def for_industry(self, industry: str) -> "Context":
         """A context for another industry that reuses this one's cleaned tables."""
         other = Context(self.spark, self.data_dir, industry)
-        for name in ("tables", "articles", "companies", "company_map", "returns"):
+        for name in ("tables", "articles", "index", "companies", "company_map", "returns"):
             if name in self.__dict__:
                 setattr(other, name, getattr(self, name))
         return other
@@ -103,6 +108,7 @@ class Context:
             if name in self.__dict__:
                 setattr(other, name, getattr(self, name))
         other.articles = articles
+        other.index = articles
         return other
 
     def lexicon_plan(self, params: LexiconParams | None = None, first: str | None = None, last: str | None = None,
@@ -114,7 +120,8 @@ class Context:
             first, last = first or span[0], last or span[1]
         stops = stop_word_list(self.tables.stop_terms, params.stop_list) if params.stop_list else None
         plan = DailyLexiconPlan(self.spark, articles if articles is not None else self.articles, self.returns,
-                                self.universe, stops, params, first, last, days, terms)
+                                self.universe, stops, params, first, last, days, terms,
+                                articles if articles is not None else self.index)
         return plan
 
     def out(self, name: str, fresh: bool = False) -> str:

@@ -61,7 +61,7 @@ def company_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles about the default industry's companies (about list)."""
     ctx = Context(spark, data_dir)
-    return mn.filter_by_company(ctx.articles, ctx.universe, "about")
+    return mn.filter_by_company(ctx.index, ctx.universe, "about")
 
 
 def explode_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def explode_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About-list items of every article matched to every industry's company map."""
     ctx = Context(spark, data_dir)
-    return mn.resolve_tickers(ctx.articles, ctx.company_map)
+    return mn.resolve_tickers(ctx.index, ctx.company_map)
 
 
 def restrict_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def news_index(spark: SparkSession, data_dir: str) -> DataFrame:
     by id, computed without a single-task window.
     """
     ctx = Context(spark, data_dir)
-    selected = mn.filter_by_company(ctx.articles, ctx.universe, "about")
+    selected = mn.filter_by_company(ctx.index, ctx.universe, "about")
     require_rows(selected, "no article matches the industry's companies")
     first_last = selected.agg(F.min("news_date").alias("first"), F.max("news_date").alias("last")).first()
     in_range = selected.filter(F.col("news_date").between(F.date_sub(F.lit(first_last["first"]), 28),
@@ -144,7 +144,7 @@ def news_calendar(spark: SparkSession, data_dir: str, warm_up: int = 30) -> Data
     from ..operators.walks import news_calendar as calendar
 
     ctx = Context(spark, data_dir)
-    return calendar(mn.filter_by_company(ctx.articles, ctx.universe, "about"), warm_up)
+    return calendar(mn.filter_by_company(ctx.index, ctx.universe, "about"), warm_up)
 
 
 def news_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -201,7 +201,7 @@ def multi_industry_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     params = LexiconParams()
     industries = [r.industry for r in ctx.companies.select("industry").distinct().orderBy("industry").collect()]
-    first_all, last_all = ctx.news_span(ctx.articles.select("news_date"))
+    first_all, last_all = ctx.news_span(ctx.index.select("news_date"))
     terms = article_terms(ctx.articles, ctx.stop_words, params.stemming, params.ngram_range)
     terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
     parts = []

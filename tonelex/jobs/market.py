@@ -40,7 +40,7 @@ def unpriced_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions without a return within four days, per industry and month, over every industry."""
     ctx = Context(spark, data_dir)
     cmap = ctx.company_map
-    mentions = (ctx.articles.select("article_id", "news_date", F.posexplode("codes_about").alias("mention_pos", "code"))
+    mentions = (ctx.index.select("article_id", "news_date", F.posexplode("codes_about").alias("mention_pos", "code"))
                 .join(F.broadcast(cmap), "code"))
     priced = mk.attach_next_return(mentions, ctx.returns)
     return (priced.groupBy("industry", month_start(F.col("news_date")).alias("month"))

@@ -29,7 +29,7 @@ def walk_plan(spark: SparkSession, data_dir: str, **changes) -> WalkForwardPlan:
     ctx = Context(spark, data_dir)
     params = WalkParams(split_size=WALK_SPLIT_SIZE, **changes)
     return WalkForwardPlan(spark, ctx.articles, ctx.tables.prices, ctx.universe, ctx.tables.word_vectors,
-                           ctx.stop_words, params)
+                           ctx.stop_words, params, ctx.index)
 
 
 def news_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

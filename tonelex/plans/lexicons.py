@@ -34,7 +34,9 @@ class DailyLexiconPlan:
     ``universe`` from ``sources.companies.company_universe``.  ``days``
     optionally restricts the lexicon days to a table of ``lexicon_date``;
     ``shared_terms`` is a precomputed ``article_id, term, tf`` table that
-    several plans (say, one per industry) read.
+    several plans (say, one per industry) read.  ``article_index`` holds
+    the same articles without text (``sources.news.article_index``); when
+    given, mentions are found from it and text is read only for terms.
     """
 
     spark: SparkSession
@@ -47,14 +49,19 @@ class DailyLexiconPlan:
     last: str
     days: DataFrame | None = None
     shared_terms: DataFrame | None = None
+    article_index: DataFrame | None = None
 
     def __post_init__(self):
         self.params.validate()
 
     # --- mentions -------------------------------------------------------------------
+    @property
+    def index(self) -> DataFrame:
+        return self.article_index if self.article_index is not None else self.articles
+
     @cached_property
     def matched_articles(self) -> DataFrame:
-        return mn.filter_by_company(self.articles, self.universe, "about")
+        return mn.filter_by_company(self.index, self.universe, "about")
 
     def require_news(self) -> None:
         require_rows(self.matched_articles, "no article matches the industry's companies")
@@ -65,7 +72,7 @@ class DailyLexiconPlan:
         p = self.params
         lo = F.date_sub(F.lit(self.first).cast("date"), p.look_back)
         hi = F.date_sub(F.lit(self.last).cast("date"), 1)
-        return mn.explode_mentions(self.articles.filter(F.col("news_date").between(lo, hi)), self.universe)
+        return mn.explode_mentions(self.index.filter(F.col("news_date").between(lo, hi)), self.universe)
 
     @cached_property
     def mention_returns(self) -> DataFrame:

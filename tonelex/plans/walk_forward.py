@@ -82,14 +82,20 @@ class WalkForwardPlan:
     word_vectors: DataFrame
     stop_words: list[str]
     params: WalkParams
+    article_index: DataFrame | None = None
 
     def __post_init__(self):
         self.params.validate()
 
+    @property
+    def index(self) -> DataFrame:
+        """Articles without text for selection and mentions (``articles`` when not given)."""
+        return self.article_index if self.article_index is not None else self.articles
+
     # --- calendar and walks ---------------------------------------------------------
     @cached_property
     def selected(self) -> DataFrame:
-        return mn.filter_by_company(self.articles, self.universe, self.params.relevance_mode)
+        return mn.filter_by_company(self.index, self.universe, self.params.relevance_mode)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -113,7 +119,7 @@ class WalkForwardPlan:
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return mn.explode_mentions(self.articles, self.universe)
+        return mn.explode_mentions(self.index, self.universe)
 
     @cached_property
     def samples(self) -> DataFrame:

@@ -61,6 +61,25 @@ def current_articles(news: DataFrame) -> DataFrame:
                     "revision_count"))
 
 
+INDEX_COLUMNS = ["article_id", "industry", "news_date", "ingested_at", "codes_about", "codes_relevance",
+                 "revision_count"]
+
+
+def article_index(news: DataFrame) -> DataFrame:
+    """The clean articles without their text: ids, dates and code lists.
+
+    Same rows as ``current_articles``, but the latest row per article is
+    picked from the few columns that mentions need, so finding mentions,
+    date spans and calendars never shuffles article text.
+    """
+    slim = news.select("article_id", "industry", "published", "ingested_at", "codes_about", "codes_relevance")
+    latest = latest_rows(slim)
+    return (latest.filter(published_valid(F.col("published")))
+            .select("article_id", "industry", published_date(F.col("published")).alias("news_date"),
+                    "ingested_at", code_list(F.col("codes_about")).alias("codes_about"),
+                    code_list(F.col("codes_relevance")).alias("codes_relevance"), "revision_count"))
+
+
 def quarantined_rows(news: DataFrame) -> DataFrame:
     """Distinct feed rows whose publication time is null or unreadable, with the reason."""
     bad = news.filter(~published_valid(F.col("published")))
