@@ -191,27 +191,17 @@ def lexicon_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_industry_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily lexicons of every industry, each built from its own mentions only.
 
-    The article terms are computed once and persisted, since every
-    industry's plan reads them.
+    All industries are one plan keyed by industry and day
+    (``plans.lexicons.industry_lexicons``), over the day range spanning
+    the whole news history.
     """
-    from pyspark import StorageLevel
-
-    from ..operators.mentions import article_terms
+    from ..plans.lexicons import industry_lexicons
 
     ctx = Context(spark, data_dir)
     params = LexiconParams()
-    industries = [r.industry for r in ctx.companies.select("industry").distinct().orderBy("industry").collect()]
     first_all, last_all = ctx.news_span(ctx.index.select("news_date"))
-    terms = article_terms(ctx.articles, ctx.stop_words, params.stemming, params.ngram_range)
-    terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for industry in industries:
-        plan = ctx.for_industry(industry).lexicon_plan(params, first_all, last_all, terms=terms)
-        parts.append(plan.lexicon().select(F.lit(industry).alias("industry"), "*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return industry_lexicons(spark, ctx.articles, ctx.index, ctx.returns, ctx.company_map, ctx.stop_words, params,
+                             first_all, last_all)
 
 
 def read_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,30 +105,34 @@ def score_terms(weights: DataFrame, keys: list[str]) -> DataFrame:
 
 # --- pre-aggregated plan -------------------------------------------------------------
 
-def preaggregate(mention_returns_terms: DataFrame, mode: str, min_df=None) -> DataFrame:
+def preaggregate(mention_returns_terms: DataFrame, mode: str, min_df=None, group: list[str] | None = None
+                 ) -> DataFrame:
     """Reduce mention-term rows to ``(term, news_date, return_date)`` groups.
 
     Columns: term, news_date, return_date, cnt, wsum, nz, where wsum and nz
     are the sum and non-zero count of the weight (r or |r|) of mentions that
     have a return.  With an integer ``min_df``, terms found in fewer mentions
     over all dates are dropped: they cannot reach ``min_df`` in any window.
+    ``group`` adds keys (say, industry) that stay separate throughout.
     """
+    group = list(group or [])
     if mode not in ("only_delta", "only_abs_delta"):
         raise ValueError("pre-aggregation applies to only_delta and only_abs_delta")
     w = F.col("ret") if mode == "only_delta" else F.abs(F.col("ret"))
-    pre = mention_returns_terms.groupBy("term", "news_date", "return_date").agg(
+    pre = mention_returns_terms.groupBy(*group, "term", "news_date", "return_date").agg(
         F.count("*").alias("cnt"), F.sum(w).alias("wsum"), F.count_if(w != 0).alias("nz"))
     if min_df is not None and is_count(min_df) and min_df > 1:
-        total = F.sum("cnt").over(Window.partitionBy("term"))
+        total = F.sum("cnt").over(Window.partitionBy(*group, "term"))
         pre = pre.withColumn("_total", total).filter(F.col("_total") >= min_df).drop("_total")
     return pre
 
 
 def preaggregated_window_stats(pre: DataFrame, first, last, look_back: int, include_cutoff: bool = True,
-                               days: DataFrame | None = None, half_life: float | None = None) -> DataFrame:
+                               days: DataFrame | None = None, half_life: float | None = None,
+                               group: list[str] | None = None) -> DataFrame:
     """Copy pre-aggregated groups to their days and add them up.
 
-    Columns: lexicon_date, term, df, wsum, nz.  With ``half_life`` each
+    Columns: group keys, lexicon_date, term, df, wsum, nz.  With ``half_life`` each
     return is multiplied by 0.5 ** (age / half_life), age being the whole
     days from the news date to the lexicon day.
     """
@@ -144,15 +148,18 @@ def preaggregated_window_stats(pre: DataFrame, first, last, look_back: int, incl
     wsum = F.col("wsum")
     if half_life is not None:
         wsum = wsum * F.pow(F.lit(0.5), F.datediff(cutoff, F.col("news_date")) / F.lit(float(half_life)))
-    return rows.groupBy("lexicon_date", "term").agg(
+    return rows.groupBy(*(group or []), "lexicon_date", "term").agg(
         F.sum("cnt").alias("df"),
         F.sum(F.when(known, wsum)).alias("wsum"),
         F.sum(F.when(known, F.col("nz")).otherwise(F.lit(0))).alias("nz"))
 
 
-def preaggregated_scores(stats: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Scores from pre-aggregated window statistics: lexicon_date, term, score, nonzero."""
-    keys = ["lexicon_date"]
+def preaggregated_scores(stats: DataFrame, sizes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Scores from pre-aggregated window statistics: keys, term, score, nonzero.
+
+    ``keys`` name a window (default: lexicon_date alone).
+    """
+    keys = list(keys or ["lexicon_date"])
     kept = kept_terms(stats.select(*keys, "term", "df"), sizes, keys)
     joined = stats.join(kept.select(*keys, "term"), [*keys, "term"], "left_semi")
     return (joined.filter("nz > 0")
