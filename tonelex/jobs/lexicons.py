@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.windows import daily_window_sizes
-from ..params import WEIGHT_MODES, LexiconParams
+from ..params import LexiconParams
 from ..sources import lexicon_store as store
 from .common import Context
 
@@ -178,14 +178,17 @@ def discount_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's term scores under all five weighting modes side by side."""
-    ctx = Context(spark, data_dir)
-    plan = ctx.lexicon_plan(LexiconParams(mode="only_tfidf"))
-    joined = None
-    for mode in WEIGHT_MODES:
-        s = plan.scores(mode).select("lexicon_date", "term", F.col("score").alias(mode))
-        joined = s if joined is None else joined.join(s, ["lexicon_date", "term"], "full_outer")
-    return joined.select("lexicon_date", "term", *WEIGHT_MODES)
+    """Each day's term scores under all five weighting modes side by side.
+
+    The tf-idf rows (kept terms of every window mention, with the
+    mention's counted return) hold every mode's weight, so one grouped
+    aggregation scores all five modes.
+    """
+    from ..operators import scoring as sc
+
+    plan = Context(spark, data_dir).lexicon_plan(LexiconParams(mode="only_tfidf"))
+    rows = sc.tfidf_weights(plan.windowed_terms, plan.document_frequency, ["lexicon_date"])
+    return sc.all_mode_scores(rows, ["lexicon_date"])
 
 
 def multi_industry_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:

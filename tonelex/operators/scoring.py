@@ -103,6 +103,26 @@ def score_terms(weights: DataFrame, keys: list[str]) -> DataFrame:
                     "nonzero"))
 
 
+def all_mode_scores(tfidf_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Scores under all five weighting modes from one pass over the tf-idf rows.
+
+    ``tfidf_rows`` come from ``tfidf_weights`` (kept terms only, with ``x``
+    and the counted return ``r``).  Each mode's score is the mean of its
+    non-zero weights, as in ``score_terms``; a mode with no non-zero weight
+    for a term is null, and terms null in every mode are absent.  Columns:
+    keys, term, one column per mode.
+    """
+    aggs = []
+    for mode in WEIGHT_MODES:
+        w = weight_column(mode)
+        aggs += [F.sum(w).alias(f"_s_{mode}"), F.count_if(w != 0).alias(f"_n_{mode}")]
+    agg = tfidf_rows.groupBy(*keys, "term").agg(*aggs)
+    scores = [F.when(F.col(f"_n_{m}") > 0, F.round(F.col(f"_s_{m}") / F.col(f"_n_{m}"), SCORE_DECIMALS)).alias(m)
+              for m in WEIGHT_MODES]
+    any_score = F.greatest(*[F.col(f"_n_{m}") for m in WEIGHT_MODES]) > 0
+    return agg.filter(any_score).select(*keys, "term", *scores)
+
+
 # --- pre-aggregated plan -------------------------------------------------------------
 
 def preaggregate(mention_returns_terms: DataFrame, mode: str, min_df=None, group: list[str] | None = None
