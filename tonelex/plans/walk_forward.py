@@ -244,11 +244,11 @@ class WalkForwardPlan:
                                        model, KEYS)
         return preds.select("walk", "ticker", "sample_date", "ret", "label", "outputs", "predicted_label", "predicted_ret")
 
-    def neural_predictions(self, net=None, work: str | None = None) -> DataFrame:
+    def neural_predictions(self, net=None, work: str | None = None, balanced: bool = True) -> DataFrame:
         """Predictions of a per-walk neural network (``operators.neural``).
 
-        The network trains on the walk's training samples, class-weighted,
-        and stops early on the walk's validation rows.  Its inputs are
+        The network trains on the walk's training samples (class-weighted
+        when ``balanced``) and stops early on the walk's validation rows.  Its inputs are
         written once to ``<work>/inputs`` so the epochs read a short plan;
         the training state is checkpointed in ``<work>/state``.
         """
@@ -257,6 +257,8 @@ class WalkForwardPlan:
         keys = ["walk", "ticker", "sample_date"]
         built = self.built_samples().select("ticker", "sample_date", "features")
         weights = wk.balance_classes(self.training, "weight").select(*keys, "weight")
+        if not balanced:
+            weights = weights.withColumn("weight", F.lit(1.0))
         flags = self.validation.select(*keys, "is_validation")
         train = (self.training.select(*keys, "label").join(built, ["ticker", "sample_date"])
                  .join(flags, keys).join(weights, keys, "left")
