@@ -7,10 +7,10 @@ import duckdb
 import pytest
 
 from tonelex.jobs import feed, lexicons, market, walks
-from tonelex.jobs.sql import reference_sql
+from tonelex.jobs.sql import result_sql
 
 JOBS = {name: getattr(mod, name) for mod in (feed, lexicons, market, walks) for name in dir(mod)
-        if name in reference_sql() and getattr(getattr(mod, name), "__module__", None) == mod.__name__}
+        if name in result_sql() and getattr(getattr(mod, name), "__module__", None) == mod.__name__}
 TABLES = ["news_articles", "prices", "companies", "word_vectors", "stop_terms"]
 
 
@@ -29,7 +29,7 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(result_sql()))
 def test_job_matches_sql(spark, data_root, folder, name):
     data = os.path.join(data_root, folder)
     if not os.path.isdir(data):
@@ -39,7 +39,7 @@ def test_job_matches_sql(spark, data_root, folder, name):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data}/{t}.parquet')")
-    res = con.execute(reference_sql()[name])
+    res = con.execute(result_sql()[name])
     expected_cols = [c[0] for c in res.description]
     expected = _rows(res.fetchall())
     try:

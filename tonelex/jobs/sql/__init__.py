@@ -11,6 +11,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Job name to SQL text, for every ``.sql`` file of this folder."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
