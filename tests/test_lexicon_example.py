@@ -90,3 +90,31 @@ def test_no_cartesian_product_or_row_udf(spark):
     text = p.lexicon()._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in text
     assert "BatchEvalPython" not in text
+
+
+@pytest.mark.parametrize("mode", ["only_delta", "only_abs_delta"])
+def test_industry_plan_equals_single_industry_plan(spark, mode):
+    from lexicon_example import LEXICON_DAY, tables
+    from tonelex.operators.market import price_returns
+    from tonelex.plans.lexicons import industry_lexicons
+    from tonelex.sources.companies import company_map
+    from tonelex.sources.news import article_index, current_articles
+
+    p = plan(spark, mode=mode, positive_band=(50, 100), negative_band=(0, 50))
+    companies, prices, news = tables(spark)
+    together = industry_lexicons(spark, current_articles(news), article_index(news), price_returns(prices),
+                                 company_map(companies)[0], None, p.params, LEXICON_DAY, LEXICON_DAY)
+    got = sorted((r.industry, r.lexicon_date, r.term, r.polarity, r.score) for r in together.collect())
+    alone = sorted(("Financial", r.lexicon_date, r.term, r.polarity, r.score) for r in p.lexicon().collect())
+    assert got == alone and got
+
+
+def test_all_mode_scores_equal_each_mode(spark):
+    from tonelex.operators import scoring as sc
+
+    p = plan(spark, mode="only_tfidf")
+    rows = sc.tfidf_weights(p.windowed_terms, p.document_frequency, ["lexicon_date"])
+    together = {r.term: r for r in sc.all_mode_scores(rows, ["lexicon_date"]).collect()}
+    for mode, expected in EXPECTED.items():
+        got = {t: getattr(r, mode) for t, r in together.items() if getattr(r, mode) is not None}
+        assert got == pytest.approx(expected, abs=1e-6)
