@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from tonelex.sources import news as nw
 from tonelex.sources.snapshots import SnapshotStore
 from tonelex.sources.tables import NEWS_SCHEMA
@@ -57,3 +59,27 @@ def test_replayed_stream_batch_is_skipped(spark, tmp_path):
     assert nw.upsert_news(store, news, batch_id=0) == 0
     assert nw.upsert_news(store, news, batch_id=0) is None
     assert store.last_commit() == (0, 0)
+
+
+def test_read_news_export_as_json(spark, tmp_path):
+    _feed(spark).write.json(str(tmp_path / "export"))
+    back = nw.read_news(spark, str(tmp_path / "export"), "json")
+    assert _clean(nw.current_articles(back)) == _clean(nw.current_articles(_feed(spark)))
+
+
+def test_read_price_files_per_ticker(spark, tmp_path):
+    from tonelex.sources.prices import read_prices_csv
+
+    # Made-up price files in the usual download layout, one per ticker.
+    (tmp_path / "prices").mkdir()
+    (tmp_path / "prices" / "AAA.csv").write_text(
+        "Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,1.0,2.0,0.5,1.5,1.4,100\n"
+        "2024-01-03,1.5,2.5,1.0,2.0,1.9,200\n")
+    (tmp_path / "prices" / "BB.csv").write_text(
+        "Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,9.0,10.0,8.0,9.6,9.5,50\n")
+    got = {(r.ticker, r.price_date.day): (r.open, r.adj_close, r.volume)
+           for r in read_prices_csv(spark, str(tmp_path / "prices")).collect()}
+    assert got == {("AAA", 2): (1.0, 1.4, 100), ("AAA", 3): (1.5, 1.9, 200), ("BB", 2): (9.0, 9.5, 50)}
+    (tmp_path / "prices" / "CC.csv").write_text("Date,Volume,Open\n2024-01-02,5,1.0\n")
+    with pytest.raises(Exception):
+        read_prices_csv(spark, str(tmp_path / "prices")).collect()

@@ -246,3 +246,14 @@ def read_upserted_news(store) -> DataFrame:
     if state is None:
         return state_to_clean(empty_state(store.spark))
     return state_to_clean(state)
+
+
+def read_news(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a news export (Parquet or JSON lines) with the fixed feed schema.
+
+    Only the columns later steps select are read from columnar formats;
+    the fixed schema keeps a JSON export from being scanned for inference.
+    """
+    if fmt not in ("parquet", "json"):
+        raise ValueError("news exports are read as parquet or json")
+    return spark.read.format(fmt).schema(NEWS_SCHEMA).load(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PRICE_COLUMNS = ["ticker", "price_date", "open", "high", "low", "close", "adj_close", "volume"]
@@ -45,3 +45,20 @@ def write_clean_prices(clean: DataFrame, path: str) -> None:
     (clean.repartition("ticker").sortWithinPartitions("ticker", "price_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("ticker").parquet(path))
+
+
+def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read daily price files, one CSV per ticker named after it (``AAA.csv``).
+
+    Every file has the header ``Date,Open,High,Low,Close,Adj Close,Volume``;
+    each file's header is checked against it, and a file with another layout
+    fails the read rather than being read by position.  The ticker is the
+    file name without its extension.  Returns the columns of the prices table.
+    """
+    schema = ("Date date, Open double, High double, Low double, Close double, `Adj Close` double, "
+              "Volume long")
+    raw = spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(path)
+    ticker = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
+    return raw.select(ticker.alias("ticker"), F.col("Date").alias("price_date"), F.col("Open").alias("open"),
+                      F.col("High").alias("high"), F.col("Low").alias("low"), F.col("Close").alias("close"),
+                      F.col("`Adj Close`").alias("adj_close"), F.col("Volume").alias("volume"))
