@@ -58,3 +58,15 @@ def global_position(df: DataFrame, order_cols: list[str], name: str = "position"
     return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_offset"))
+
+
+def by_partition_folders(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by the columns of a partitioned write, one task per group of folders.
+
+    The shuffle gets an explicit partition count (the session's
+    ``spark.sql.shuffle.partitions``): adaptive execution would otherwise
+    merge the small shuffle partitions of a table with many small folders
+    (one per day) into a few tasks that then create every folder in turn.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)

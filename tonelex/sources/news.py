@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import code_list
 from ..functions.dates import published_date, published_valid
+from ..operators.util import by_partition_folders
 from .tables import NEWS_SCHEMA
 
 CLEAN_COLUMNS = ["article_id", "industry", "source", "news_date", "ingested_at", "title", "snippet",
@@ -98,8 +99,7 @@ def write_clean_news(clean: DataFrame, path: str) -> None:
 
     Rows are grouped by partition first so each partition folder gets one file.
     """
-    (clean.select(*CLEAN_COLUMNS)
-     .repartition("industry", "news_date")
+    (by_partition_folders(clean.select(*CLEAN_COLUMNS), "industry", "news_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("industry", "news_date").parquet(path))
 
