@@ -67,7 +67,7 @@ def pack(bits: np.ndarray) -> np.ndarray:
     """Pack booleans along the last axis into 64-bit words, first bit lowest."""
     missing = -bits.shape[-1] % 64
     bits = np.concatenate([bits, np.zeros((*bits.shape[:-1], missing), bits.dtype)], axis=-1)
-    return np.packbits(bits, axis=-1, bitorder="little").view("<u8")
+    return np.ascontiguousarray(np.packbits(bits, axis=-1, bitorder="little")).view("<u8")
 
 
 def unpack(words: np.ndarray) -> np.ndarray:
