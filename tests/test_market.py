@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from lexicon_example import tables
-from tonelex.functions.classes import class_of, normalize_intervals
+from tonelex.functions.classes import ReturnClasses, class_of
 from tonelex.operators import market as mk
 
 
@@ -58,4 +58,16 @@ def test_default_intervals(spark):
 ])
 def test_bad_intervals_rejected(bad):
     with pytest.raises(ValueError):
-        normalize_intervals(bad)
+        ReturnClasses.of(bad)
+
+
+def test_classes_from_cuts_and_spans_agree(spark):
+    classes = ReturnClasses((-2.0, 0.0, 1.5), (3, 1, 1, 2))
+    assert ReturnClasses.of({(0, 1.5): 1, (-100, -2): 3, (1.5, 100): 2, (-2, 0): 1}) == classes
+    values = [-100.0, -2.0, -0.1, 0.0, 1.5, 99.9, 100.0, -100.1, float("nan"), None]
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(v,) for v in values], "r double")
+    labels = [3, 1, 1, 1, 2, 2, None, None, None, None]
+    assert [r.c for r in df.select(class_of(F.col("r"), classes).alias("c")).collect()] == labels
+    assert [classes.label(v) for v in values[:-2]] == labels[:-2]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.codes import code_list
 from ..functions.dates import month_start, published_date, published_instant
 from ..operators import mentions as mn
 from ..operators.util import global_position, require_rows
@@ -70,9 +71,9 @@ def explode_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About-list items of every article matched to every industry's company map."""
+    """About-list items of every article, dated or not, matched to every industry's company map."""
     ctx = Context(spark, data_dir)
-    return mn.resolve_tickers(ctx.index, ctx.company_map)
+    return mn.resolve_tickers(ctx.latest.withColumn("codes_about", code_list(F.col("codes_about"))), ctx.company_map)
 
 
 def restrict_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

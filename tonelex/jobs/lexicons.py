@@ -18,19 +18,25 @@ from ..sources import lexicon_store as store
 from .common import Context
 
 
+def industry_folder(ctx: Context, params: LexiconParams, out_dir: str) -> str:
+    """The part of an output folder that belongs to one industry and one choice of bands."""
+    bands = [f"{band[0]:g}-{band[1]:g}" if band else "off" for band in (params.positive_band, params.negative_band)]
+    return f"{out_dir}/{'-'.join(ctx.industry.split())}_{'_'.join(bands)}"
+
+
 def build_daily_lexicons(ctx: Context, params: LexiconParams, out_dir: str, first=None, last=None,
                          days: DataFrame | None = None) -> DataFrame:
     """Build lexicons, save the rankings and the lexicons, return the saved lexicons.
 
-    Rankings go to ``<out_dir>/rankings`` as headerless term,score files per
-    config and day; lexicons to ``<out_dir>/lexicons`` as Parquet.  Rerunning
+    Below a folder per industry and bands, rankings go to ``rankings`` as headerless term,score files per
+    config and day; lexicons to ``lexicons`` as Parquet.  Rerunning
     replaces only the days written.
     """
     from pyspark import StorageLevel
 
     plan = ctx.lexicon_plan(params, first, last, days)
     plan.require_news()
-    config = params.config_name()
+    config, out_dir = params.config_name(), industry_folder(ctx, params, out_dir)
     # Both outputs read the day scores; keep them instead of computing them twice.
     scores = plan.score_table.persist(StorageLevel.MEMORY_AND_DISK)
     plan.__dict__["score_table"] = scores
@@ -55,7 +61,7 @@ def extend_daily_lexicons(ctx: Context, params: LexiconParams, out_dir: str, fir
                           chunk_days: int = CHUNK_DAYS, max_chunks: int | None = None) -> DataFrame:
     """Add the lexicons of the days of ``[first, last]`` not saved yet.
 
-    Saved days are those listed in the manifest ``<out_dir>/days_done`` for
+    Saved days are those listed in the manifest ``days_done`` of the industry and bands for
     the parameter set; they are never recomputed or rewritten.  Missing days
     are built in steps of ``chunk_days`` consecutive days: each step writes
     its rankings and lexicons with dynamic partition overwrite (so a day
@@ -69,7 +75,7 @@ def extend_daily_lexicons(ctx: Context, params: LexiconParams, out_dir: str, fir
     from ..operators.util import bounded_collect, day_range
 
     spark = ctx.spark
-    config = params.config_name()
+    config, out_dir = params.config_name(), industry_folder(ctx, params, out_dir)
     manifest = f"{out_dir}/days_done"
     missing = (day_range(spark, first, last)
                .join(store.days_done(spark, manifest, config), "lexicon_date", "left_anti"))
@@ -93,7 +99,7 @@ def extend_daily_lexicons(ctx: Context, params: LexiconParams, out_dir: str, fir
 def daily_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative lexicons of every day: lexicon_date, term, polarity, score."""
     ctx = Context(spark, data_dir)
-    return build_daily_lexicons(ctx, LexiconParams(), ctx.out("daily_lexicons"))
+    return build_daily_lexicons(ctx, LexiconParams(), ctx.out("daily_lexicons", fresh=True))
 
 
 def daily_lexicons_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +120,7 @@ def daily_term_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved full rankings: config, lexicon_date, term, score, rank."""
     ctx = Context(spark, data_dir)
     params = LexiconParams()
-    out = ctx.out("daily_term_rankings")
+    out = ctx.out("daily_term_rankings", fresh=True)
     plan = ctx.lexicon_plan(params)
     plan.require_news()
     store.write_term_rankings(plan.ranking(), f"{out}/rankings", params.config_name())
@@ -214,7 +220,7 @@ def read_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
     only_abs_delta); the result reads only the only_delta set.
     """
     ctx = Context(spark, data_dir)
-    out = ctx.out("read_lexicons")
+    out = ctx.out("read_lexicons", fresh=True)
     chosen = LexiconParams()
     for params in (chosen, LexiconParams(mode="only_abs_delta")):
         plan = ctx.lexicon_plan(params)

@@ -4,13 +4,9 @@ WITH latest AS (
     FROM news_articles) WHERE rn = 1
 ),
 articles AS (
-  SELECT article_id, industry, source, CAST(substr(published, 1, 10) AS DATE) AS news_date,
-         timezone('UTC', ingested_at) AS ingested_at, title, snippet, body,
-         list_filter(list_transform(string_split(coalesce(codes_about, ''), ','), lambda x: lower(trim(x))), lambda x: x <> '') AS codes_about,
-         list_filter(list_transform(string_split(coalesce(codes_relevance, ''), ','), lambda x: lower(trim(x))), lambda x: x <> '') AS codes_relevance
+  SELECT article_id,
+         list_filter(list_transform(string_split(coalesce(codes_about, ''), ','), lambda x: lower(trim(x))), lambda x: x <> '') AS codes_about
   FROM latest
-  WHERE regexp_full_match(coalesce(published, ''), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-    AND try_strptime(published, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 ),
 code_rows AS (
   SELECT DISTINCT industry, ticker, lower(trim(c)) AS code

@@ -2,8 +2,8 @@
 
 The jobs study the default industry with 10 training folds, a 30-day
 look-back, 3 skmeans clusters of sentiment word vectors and next-day
-classes cut at -0.5 and 0.5.  Folds hold ``WALK_SPLIT_SIZE`` news dates, so
-the smaller data folders still give several walks.
+classes cut at -0.5 and 0.5.  Folds hold 50 news dates.  A history of no more
+folds than a training period has no walks, and these jobs then return no rows.
 """
 
 from __future__ import annotations
@@ -21,13 +21,10 @@ from ..plans.walk_forward import WalkForwardPlan, WalkParams
 from ..sources import reports as rp
 from .common import Context
 
-# News dates per fold in these jobs (the library default is 50).
-WALK_SPLIT_SIZE = 10
-
 
 def walk_plan(spark: SparkSession, data_dir: str, **changes) -> WalkForwardPlan:
     ctx = Context(spark, data_dir)
-    params = WalkParams(split_size=WALK_SPLIT_SIZE, **changes)
+    params = WalkParams(**changes)
     return WalkForwardPlan(spark, ctx.articles, ctx.tables.prices, ctx.universe, ctx.tables.word_vectors,
                            ctx.stop_words, params, ctx.index)
 
@@ -96,9 +93,9 @@ def walk_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = walk_plan(spark, data_dir)
     lexicon = plan.walk_lexicons()
     ctx = Context(spark, data_dir)
-    out = ctx.out("walk_lexicons")
-    lexicon.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("walk").parquet(out)
-    return spark.read.parquet(out).select("walk", "term", "polarity", "score")
+    out = ctx.out("walk_lexicons", fresh=True)
+    lexicon.write.partitionBy("walk").parquet(out)
+    return spark.read.schema(lexicon.schema).parquet(out).select("walk", "term", "polarity", "score")
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +117,10 @@ def coverage_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean sentiment word vector of each article of the default industry."""
-    return walk_plan(spark, data_dir).embeddings()
+    """Mean sentiment word vector of every article, whatever its industry or publication date."""
+    ctx = Context(spark, data_dir)
+    tokens = mn.article_tokens(ctx.latest, ctx.stop_words, stemming=False)
+    return ft.embed_articles(tokens, ctx.tables.word_vectors, "sentiment_we")
 
 
 def cluster_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +161,7 @@ def event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions saved as text rows per walk and read back."""
     plan = walk_plan(spark, data_dir)
-    out = Context(spark, data_dir).out("predictions")
+    out = Context(spark, data_dir).out("predictions", fresh=True)
     rp.write_predictions(plan.predictions(), out)
     return rp.read_predictions(spark, out)
 
@@ -171,7 +170,7 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling out-of-sample predictions of the next-day class, with saved metrics and report."""
     plan = walk_plan(spark, data_dir)
     preds = plan.predictions()
-    out = Context(spark, data_dir).out("walk_forward")
+    out = Context(spark, data_dir).out("walk_forward", fresh=True)
     rp.write_predictions(preds, f"{out}/predictions")
     saved = rp.read_predictions(spark, f"{out}/predictions")
     metrics = ev.classification_metrics(saved)

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.classes import normalize_intervals
+from ..functions.classes import ReturnClasses
 from ..operators import features as ft
 from ..operators import mentions as mn
 from ..operators import models as md
@@ -64,7 +64,7 @@ class WalkParams:
             raise ValueError(f"unknown lexicon mode {self.lexicon_mode!r}")
         if self.horizon < 1:
             raise ValueError("horizon must be >= 1 (1 is next-day prediction)")
-        normalize_intervals(self.intervals)
+        ReturnClasses.of(self.intervals)
         return self
 
     def as_text(self) -> dict[str, str]:
@@ -108,7 +108,7 @@ class WalkForwardPlan:
     @cached_property
     def walks(self) -> DataFrame:
         """The walk table, small (one row per walk), brought to the driver once."""
-        walks = wk.walk_splits(self.folds, self.params.n_training, min_walks=1)
+        walks = wk.walk_splits(self.folds, self.params.n_training, min_walks=0)
         rows = walks.orderBy("walk").collect()
         return self.spark.createDataFrame(rows, walks.schema)
 
@@ -153,6 +153,8 @@ class WalkForwardPlan:
     def walk_lexicons(self) -> DataFrame:
         """walk, term, polarity, score from each walk's training news and earlier returns."""
         p = self.params
+        if self.walks.isEmpty():
+            raise ValueError(f"no walk has a training period: more than {p.n_training} folds of {p.split_size} dates are needed")
         days = checked_broadcast(wk.walk_days(self.walks, p.look_back).filter(F.col("role") == "train")
                                  .select("walk", F.col("day").alias("news_date"), "test_start"))
         mr = attach_next_return(self.mentions, price_returns(self.prices, p.return_kind, 0), p.tolerance)
@@ -229,8 +231,14 @@ class WalkForwardPlan:
         return ft.build_samples(self.clusters(lexicon), base, keys, p.n_clusters, self.dim)
 
     # --- model ----------------------------------------------------------------------
-    def predictions(self, live_lexicon: bool = False) -> DataFrame:
-        """walk, ticker, sample_date, ret, label, outputs, predicted_label, predicted_ret."""
+    def predictions(self, live_lexicon: bool | None = None) -> DataFrame:
+        """walk, ticker, sample_date, ret, label, outputs, predicted_label, predicted_ret.
+
+        Embeddings are restricted to each walk's own lexicon when the embedding
+        mode is a specialised one, unless ``live_lexicon`` says otherwise.
+        """
+        if live_lexicon is None:
+            live_lexicon = "specialized" in self.params.embedding
         if live_lexicon:
             built = self.built_samples(self.walk_lexicons()).select("walk", "ticker", "sample_date", "features")
             train = self.training.join(built, ["walk", "ticker", "sample_date"])
