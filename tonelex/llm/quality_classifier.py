@@ -86,12 +86,14 @@ class FactorisationMachine:
         return out
 
 
-def fit(texts: pa.Array, labels: np.ndarray, n_factors: int = 6, epochs: int = 12, batch: int = 256, rate: float = 0.02,
+def fit(sizes: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.ndarray, n_factors: int = 6, epochs: int = 12, batch: int = 256, rate: float = 0.02,
         decay: float = 1e-4) -> FactorisationMachine:
-    """Fit to binary labels by Adam on the logistic loss."""
+    """Fit to binary labels by Adam on the logistic loss.
+
+    ``features`` and ``values`` hold the texts' features one text after the other, ``sizes`` their numbers.
+    """
     rng = np.random.default_rng(0)
-    rows, features, values = text_features(texts)
-    cuts = np.searchsorted(rows, np.arange(len(labels) + 1))
+    cuts = np.concatenate([[0], np.cumsum(sizes)])
     theta = np.concatenate([np.zeros((FEATURES + 1, 1)), rng.normal(0, 0.02, (FEATURES + 1, n_factors))], axis=1)
     mean, square, step = np.zeros_like(theta), np.zeros_like(theta), 0
     for _ in range(epochs):
@@ -127,10 +129,24 @@ def train_quality_classifier(docs: DataFrame, labels: DataFrame, key: str = "doc
     chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
               .groupBy(F.col(key).alias("label_key")).agg(F.max(label).alias("label"))
               .orderBy(F.xxhash64("label_key"), "label_key").limit(most_rows))
-    rows = (docs.select(F.col(key).alias("label_key"), F.col(text).alias("text")).where("text is not null")
-            .join(F.broadcast(chosen), "label_key")              # at most most_rows small rows
-            .orderBy(F.xxhash64("label_key"), "label_key", F.xxhash64("text")).limit(most_rows).select("text", "label").toArrow())
-    return fit(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(float))
+    texts = (docs.select(F.col(text).alias("text"), F.col(key).alias("label_key")).where("text is not null")
+             .join(F.broadcast(chosen), "label_key")             # at most most_rows small rows
+             .select("text", "label", F.xxhash64("label_key").alias("place"), F.xxhash64("text").alias("print")))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in split_batches(batches, 0):
+            rows, features, values = text_features(batch.column(0))
+            cuts = np.searchsorted(rows, np.arange(1, batch.num_rows))
+            packed = [pa.array([part.tobytes() for part in np.split(x, cuts)], pa.binary())
+                      for x in (features.astype(np.int32), values.astype(np.float32))]
+            yield pa.RecordBatch.from_arrays([*packed, *batch.columns[1:]], names=["features", "amounts", "label", "place", "print"])
+
+    schema = "features binary, amounts binary, label " + dict(texts.dtypes)["label"] + ", place long, print long"
+    rows = texts.mapInArrow(describe, schema).orderBy("place", "print").limit(most_rows).toArrow()
+    features, values = (np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+                        for name, kind in (("features", np.int32), ("amounts", np.float32)))
+    sizes = np.array([len(f) // 4 for f in rows["features"].to_pylist()], np.int64)
+    return fit(sizes, features, values, rows["label"].to_numpy().astype(float))
 
 
 def score_quality(docs: DataFrame, machine: FactorisationMachine, text: str = "text", name: str = "score") -> DataFrame:
