@@ -34,7 +34,7 @@ class WordEncoder:
     ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"           # Spark runs a task per core already
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
         self.model = self.tokenizer.model
