@@ -16,7 +16,6 @@ SPACE = r"[\x20\x09-\x0D]+"
 STATISTICS = ("word_length", "symbols", "repeated_lines", "repeated_words")
 # Spread that each statistic has at least, so that a group of near-equal texts rejects only what differs in kind.
 LEAST_SPREAD = (0.5, 0.3, 0.3, 0.12)
-MEDIAN_DISTANCE = 3.357       # median of the chi-squared distribution with four degrees of freedom
 
 
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
