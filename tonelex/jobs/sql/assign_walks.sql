@@ -33,7 +33,7 @@ calendar AS (
   FROM (SELECT news_date, row_number() OVER (ORDER BY news_date) AS rn FROM dates) WHERE rn > 30
 ),
 sizes AS (
-  SELECT count(*) AS n, count(*) // 50 AS k FROM calendar
+  SELECT count(*) AS n, nullif(count(*) // 50, 0) AS k FROM calendar
 ),
 folds AS (
   SELECT c.news_date, CAST(1 + CASE WHEN c.date_index - 1 < (s.n % s.k) * (s.n // s.k + 1)
