@@ -153,8 +153,6 @@ class WalkForwardPlan:
     def walk_lexicons(self) -> DataFrame:
         """walk, term, polarity, score from each walk's training news and earlier returns."""
         p = self.params
-        if self.walks.isEmpty():
-            raise ValueError(f"no walk has a training period: more than {p.n_training} folds of {p.split_size} dates are needed")
         days = checked_broadcast(wk.walk_days(self.walks, p.look_back).filter(F.col("role") == "train")
                                  .select("walk", F.col("day").alias("news_date"), "test_start"))
         mr = attach_next_return(self.mentions, price_returns(self.prices, p.return_kind, 0), p.tolerance)
