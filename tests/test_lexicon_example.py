@@ -118,3 +118,9 @@ def test_all_mode_scores_equal_each_mode(spark):
     for mode, expected in EXPECTED.items():
         got = {t: getattr(r, mode) for t, r in together.items() if getattr(r, mode) is not None}
         assert got == pytest.approx(expected, abs=1e-6)
+
+
+def test_scores_and_lexicon_stem_the_text_once(spark):
+    built = plan(spark, stemming=True, min_df=2)
+    for table in (built.score_table, built.lexicon()):
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

@@ -49,7 +49,7 @@ class Context:
 
     @cached_property
     def articles(self) -> DataFrame:
-        return current_articles(self.tables.news)
+        return current_articles(self.tables.news, revisions=False)
 
     @cached_property
     def index(self) -> DataFrame:

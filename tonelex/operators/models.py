@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.classes import class_of
-from .util import checked_broadcast
 
 # Output order of class probabilities: classes 0, 1 and -1.
 CLASS_ORDER = (0, 1, -1)
@@ -61,7 +60,7 @@ def predict_naive_bayes(test: DataFrame, model: DataFrame, keys: list[str], feat
     packed = model.groupBy(*keys).agg(*[
         F.first(F.when(F.col(label) == c, F.struct("log_prior", "mean", "var", "mean_ret")), ignorenulls=True).alias(f"_c{i}")
         for i, c in enumerate(CLASS_ORDER)])
-    joined = test.join(checked_broadcast(packed), keys)
+    joined = test.join(F.broadcast(packed), keys)                # one row per walk
     x = F.col(features)
     lls = [F.coalesce(_log_likelihood(x, F.col(f"_c{i}")), F.lit(float("-inf"))) for i in range(len(CLASS_ORDER))]
     joined = joined.withColumn("_ll", F.array(*lls))

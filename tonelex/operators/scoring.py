@@ -39,16 +39,20 @@ def document_frequency(windowed_terms: DataFrame, keys: list[str]) -> DataFrame:
     return windowed_terms.groupBy(*keys, "term").agg(F.count("*").alias("df"))
 
 
-def kept_terms(doc_freq: DataFrame, sizes: DataFrame, keys: list[str]) -> DataFrame:
-    """Terms within the window's document-frequency limits, in kept windows.
+def within_limits(rows: DataFrame, sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of kept windows whose ``df`` is within the window's limits, with the window's ``mentions``.
 
     ``sizes`` comes from ``windows.window_sizes``; it has one row per window
-    and is joined by broadcast.  Columns: keys, term, df, mentions.
+    and is joined by broadcast.
     """
     limits = F.broadcast(sizes.filter("kept").select(*keys, "mentions", "df_low", "df_high"))
-    return (doc_freq.join(limits, keys)
-            .filter((F.col("df") >= F.col("df_low")) & (F.col("df") <= F.col("df_high")))
-            .select(*keys, "term", "df", "mentions"))
+    return (rows.join(limits, keys)
+            .filter((F.col("df") >= F.col("df_low")) & (F.col("df") <= F.col("df_high"))))
+
+
+def kept_terms(doc_freq: DataFrame, sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """Terms within the window's document-frequency limits, in kept windows: keys, term, df, mentions."""
+    return within_limits(doc_freq, sizes, keys).select(*keys, "term", "df", "mentions")
 
 
 def tfidf_weights(windowed_terms: DataFrame, kept: DataFrame, keys: list[str]) -> DataFrame:
@@ -180,15 +184,25 @@ def preaggregated_scores(stats: DataFrame, sizes: DataFrame, keys: list[str] | N
     ``keys`` name a window (default: lexicon_date alone).
     """
     keys = list(keys or ["lexicon_date"])
-    kept = kept_terms(stats.select(*keys, "term", "df"), sizes, keys)
-    joined = stats.join(kept.select(*keys, "term"), [*keys, "term"], "left_semi")
-    return (joined.filter("nz > 0")
+    return (within_limits(stats.filter("nz > 0"), sizes, keys)
             .select(*keys, "term", F.round(F.col("wsum") / F.col("nz"), SCORE_DECIMALS).alias("score"),
                     F.col("nz").alias("nonzero")))
 
 
 # --- percentiles, selection and ranking ----------------------------------------------
 
+def _band_percentiles(positive_band, negative_band) -> Column:
+    """Aggregate of the scores at the four ends of the bands (any value for a side that is off)."""
+    return F.percentile(F.col("score"), [end / 100.0 for band in (negative_band, positive_band) for end in band or (0, 0)])
+
+
+def _band_bounds(positive_band, negative_band) -> list[Column]:
+    """The bounds by name from column ``_p``, the result of ``_band_percentiles``."""
+    sides = [("neg_low", negative_band), ("neg_high", negative_band), ("pos_low", positive_band), ("pos_high", positive_band)]
+    return [(F.lit(None).cast("double") if band is None else F.col("_p")[i]).alias(name)
+            for i, (name, band) in enumerate(sides)]
+
+
 def score_percentiles(scores: DataFrame, keys: list[str], positive_band=(90, 100),
                       negative_band=(0, 10)) -> DataFrame:
     """Exact, linearly interpolated percentile bounds of each window's scores.
@@ -196,17 +210,15 @@ def score_percentiles(scores: DataFrame, keys: list[str], positive_band=(90, 100
     Columns: keys, neg_low, neg_high, pos_low, pos_high (null for a side
     that is turned off).  Percentile q sits at 0-based position (n-1)q/100.
     """
-    qs = []
-    for band in (negative_band, positive_band):
-        qs.extend([0.0, 0.0] if band is None else [band[0] / 100.0, band[1] / 100.0])
-    p = F.percentile(F.col("score"), qs)
-    agg = scores.groupBy(*keys).agg(p.alias("_p"))
-    cols = []
-    for i, (name, band) in enumerate([("neg_low", negative_band), ("neg_high", negative_band),
-                                      ("pos_low", positive_band), ("pos_high", positive_band)]):
-        value = F.lit(None).cast("double") if band is None else F.col("_p")[i]
-        cols.append(value.alias(name))
-    return agg.select(*keys, *cols)
+    agg = scores.groupBy(*keys).agg(_band_percentiles(positive_band, negative_band).alias("_p"))
+    return agg.select(*keys, *_band_bounds(positive_band, negative_band))
+
+
+def lexicon_by_bands(scores: DataFrame, keys: list[str], positive_band=(90, 100), negative_band=(0, 10)) -> DataFrame:
+    """``select_lexicon`` with the bounds of ``score_percentiles``, reading the scores only once."""
+    bounds = _band_percentiles(positive_band, negative_band).over(Window.partitionBy(*keys))
+    bounded = scores.withColumn("_p", bounds).select(*keys, "term", "score", *_band_bounds(positive_band, negative_band))
+    return _within_bands(bounded, keys)
 
 
 def select_lexicon(scores: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
@@ -216,12 +228,15 @@ def select_lexicon(scores: DataFrame, bounds: DataFrame, keys: list[str]) -> Dat
     score <= 0 and neg_low <= score <= neg_high.  ``bounds`` has one row per
     window and is broadcast.
     """
+    return _within_bands(scores.join(F.broadcast(bounds), keys), keys)
+
+
+def _within_bands(bounded: DataFrame, keys: list[str]) -> DataFrame:
     s = F.col("score")
     pos = (s > 0) & (s >= F.col("pos_low")) & (s <= F.col("pos_high"))
     neg = (s <= 0) & (s >= F.col("neg_low")) & (s <= F.col("neg_high"))
     polarity = F.when(pos, F.lit("positive")).when(neg, F.lit("negative"))
-    return (scores.join(F.broadcast(bounds), keys)
-            .withColumn("polarity", polarity).filter(F.col("polarity").isNotNull())
+    return (bounded.withColumn("polarity", polarity).filter(F.col("polarity").isNotNull())
             .select(*keys, "term", "polarity", "score"))
 
 

@@ -101,10 +101,14 @@ class DailyLexiconPlan:
 
     @cached_property
     def mention_terms(self) -> DataFrame:
-        """Mention-term rows with the mention's return; rare terms dropped early."""
+        """Mention-term rows with the mention's return.
+
+        The tf-idf modes copy these rows to windows, so rare terms are dropped
+        first; the other modes drop them when they pre-aggregate.
+        """
         mt = mn.mention_terms(self.mention_returns, self.terms)
         p = self.params
-        if is_count(p.min_df) and p.min_df > 1:
+        if p.uses_tfidf and is_count(p.min_df) and p.min_df > 1:
             common = mt.groupBy("term").count().filter(F.col("count") >= p.min_df).select("term")
             mt = mt.join(common, "term", "left_semi")
         return mt
@@ -166,7 +170,7 @@ class DailyLexiconPlan:
 
     def lexicon(self) -> DataFrame:
         """lexicon_date, term, polarity, score."""
-        return sc.select_lexicon(self.score_table, self.percentiles(), KEYS)
+        return sc.lexicon_by_bands(self.score_table, KEYS, self.params.positive_band, self.params.negative_band)
 
     def ranking(self) -> DataFrame:
         """lexicon_date, term, score, rank of every scored term."""
@@ -243,5 +247,4 @@ def industry_lexicons(spark: SparkSession, articles: DataFrame, article_index: D
     stats = sc.preaggregated_window_stats(pre, first, last, params.look_back, params.include_cutoff_day,
                                           group=["industry"])
     scores = sc.preaggregated_scores(stats, sizes, keys)
-    bounds = sc.score_percentiles(scores, keys, params.positive_band, params.negative_band)
-    return sc.select_lexicon(scores, bounds, keys)
+    return sc.lexicon_by_bands(scores, keys, params.positive_band, params.negative_band)

@@ -166,8 +166,7 @@ class WalkForwardPlan:
         kept = sc.kept_terms(sc.document_frequency(wt, KEYS), sizes, KEYS)
         scores = sc.score_terms(sc.weight_terms(wt, kept, KEYS, p.lexicon_mode), KEYS)
         q = p.lexicon_percentile
-        bounds = sc.score_percentiles(scores, KEYS, (q, 100), (0, 100 - q))
-        return sc.select_lexicon(scores, bounds, KEYS)
+        return sc.lexicon_by_bands(scores, KEYS, (q, 100), (0, 100 - q))
 
     # --- features -------------------------------------------------------------------
     @cached_property

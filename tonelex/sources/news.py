@@ -32,37 +32,37 @@ def parse_news_dates(news: DataFrame) -> DataFrame:
 
 
 def latest_rows(news: DataFrame) -> DataFrame:
-    """The latest row of each article, with ``revision_count`` (distinct times - 1).
+    """The latest row of each article.
 
     One shuffle by ``article_id``; the row_number filter lets Spark cut each
     article to its top row before the exchange.
     """
     w = Window.partitionBy("article_id").orderBy(F.col("ingested_at").desc())
-    latest = news.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    revisions = (news.groupBy("article_id")
-                 .agg((F.count_distinct("ingested_at") - 1).cast("int").alias("revision_count")))
-    return latest.join(revisions, "article_id")
+    return news.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def current_articles(news: DataFrame) -> DataFrame:
+def revision_counts(news: DataFrame) -> DataFrame:
+    """How often each article was revised, its distinct delivery times less one: article_id, revision_count."""
+    return (news.groupBy("article_id")
+            .agg((F.count_distinct("ingested_at") - 1).cast("int").alias("revision_count")))
+
+
+def current_articles(news: DataFrame, revisions: bool = True) -> DataFrame:
     """Clean articles: one current row per article whose publication time is valid.
 
     ``news_date`` is the date of ``published``; the code lists become arrays
     of trimmed, lower-cased, non-empty items with order and repeats kept.
-    Text columns stay as delivered.
+    Text columns stay as delivered.  ``revisions`` adds ``revision_count``,
+    which takes a second pass over the feed.
     """
     latest = latest_rows(news)
-    return (latest.filter(published_valid(F.col("published")))
-            .select("article_id", "industry", "source",
-                    published_date(F.col("published")).alias("news_date"),
-                    "ingested_at", "title", "snippet", "body",
-                    code_list(F.col("codes_about")).alias("codes_about"),
-                    code_list(F.col("codes_relevance")).alias("codes_relevance"),
-                    "revision_count"))
-
-
-INDEX_COLUMNS = ["article_id", "industry", "news_date", "ingested_at", "codes_about", "codes_relevance",
-                 "revision_count"]
+    clean = (latest.filter(published_valid(F.col("published")))
+             .select("article_id", "industry", "source",
+                     published_date(F.col("published")).alias("news_date"),
+                     "ingested_at", "title", "snippet", "body",
+                     code_list(F.col("codes_about")).alias("codes_about"),
+                     code_list(F.col("codes_relevance")).alias("codes_relevance")))
+    return clean.join(revision_counts(news), "article_id") if revisions else clean
 
 
 def article_index(news: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def article_index(news: DataFrame) -> DataFrame:
     return (latest.filter(published_valid(F.col("published")))
             .select("article_id", "industry", published_date(F.col("published")).alias("news_date"),
                     "ingested_at", code_list(F.col("codes_about")).alias("codes_about"),
-                    code_list(F.col("codes_relevance")).alias("codes_relevance"), "revision_count"))
+                    code_list(F.col("codes_relevance")).alias("codes_relevance")))
 
 
 def quarantined_rows(news: DataFrame) -> DataFrame:
