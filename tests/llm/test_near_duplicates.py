@@ -7,6 +7,7 @@ from tonelex.llm.components import connected_components
 from tonelex.llm.near_duplicates import (
     group_near_duplicates,
     keep_one_per_group,
+    link_fingerprints,
     link_groups,
     simhash,
 )
@@ -55,6 +56,19 @@ def test_bit_sliced_links_equal_comparing_all_pairs():
         assert found == merged
 
 
+def test_crowded_keys_are_split_without_losing_links(spark):
+    rng = random.Random(5)
+    centre = rng.getrandbits(64)
+    prints = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(9))) for _ in range(600)}
+    prints |= {rng.getrandbits(64) for _ in range(100)}
+    near = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3]
+    signed = spark.createDataFrame([(p - (p >> 63 << 64),) for p in prints], "fingerprint long")
+    for most_together in (100, 1 << 15):
+        links = [(r.node % 2**64, r.other % 2**64) for r in link_fingerprints(signed, 3, most_together).collect()]
+        assert all((a in prints) and (b in prints) for a, b in links)
+        assert roots_by_hand(prints, links) == roots_by_hand(prints, near)
+
+
 def test_components_of_paths_stars_and_cycles(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(61, 62), (62, 63), (63, 61), (5, 5)]
     nodes = {n for pair in links for n in pair if pair[0] != pair[1]}

@@ -2,7 +2,7 @@
 
 Fingerprints within the radius agree on at least two of ``radius + 2`` groups of
 bits, so each fingerprint is filed under every pair of its groups and only
-fingerprints filed together are compared.  A comparison stores bit planes
+fingerprints filed together are compared; crowded keys are split by further bits.  A comparison stores bit planes
 vertically: one 64-bit word holds one bit of 64 fingerprints.  Distances of all of
 them grow together in carry-save counters, and a word is abandoned once all its
 distances exceed the radius.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, combinations
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tonelex.llm.components import connected_components
 from tonelex.llm.words import M1
+from tonelex.operators.util import checked_broadcast
 from tonelex.session import work_dir
 
 BITS = 64
@@ -171,28 +173,61 @@ def link_groups(keys: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.n
     return member[member != root], root[member != root]
 
 
-def link_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """Links between distinct fingerprints (column ``fingerprint``, long) that differ in at most ``radius`` bits.
+def finer_masks(mask: int, parts: int) -> list[int]:
+    """``mask`` (signed 64-bit) widened by each of ``parts`` equal shares of the bits it leaves out."""
+    left_out = [b for b in range(BITS) if not mask >> b & 1]
+    wider = [mask % 2**BITS | sum(1 << int(b) for b in share) for share in np.array_split(left_out, parts)]
+    return [struct.unpack("<q", struct.pack("<Q", m))[0] for m in wider]
 
-    Returns ``node`` and ``other``: not all pairs, but enough links to connect
-    whatever is connected.  Fingerprints are filed under each pair of
-    ``radius + 2`` bit groups.
+
+def file_fingerprints(prints: DataFrame, radius: int, most_together: int) -> DataFrame:
+    """Rows ``mask``, ``key``, ``fingerprint``: whatever is within the radius shares some mask and key.
+
+    Fingerprints are filed under each pair of ``radius + 2`` bit groups.  Where more
+    than ``most_together`` share a key, they are filed anew under longer keys: the bits
+    left out are cut into ``radius + 1`` shares, and fingerprints within the radius
+    agree on at least one of them.  This repeats until no key is crowded, so no task
+    compares a large set and no link is lost.
     """
+    spark = prints.sparkSession
     edges = np.linspace(0, BITS, radius + 3).astype(int)
     groups = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:], strict=False)]
     masks = [struct.unpack("<q", struct.pack("<Q", a | b))[0] for a, b in combinations(groups, 2)]
-    files = F.array(*[F.struct(F.lit(i).cast("byte").alias("file"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
-                      for i, m in enumerate(masks)])
-    filed = (prints.select("fingerprint", F.explode(files).alias("at")).select("at.file", "at.key", "fingerprint")
-             .repartition("file", "key").sortWithinPartitions("file", "key"))
+    filed = (prints.select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
+             .select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint"))
+    settled = []
+    while True:
+        # Keys that leave out ``radius`` bits or fewer hold a handful of fingerprints at most.
+        crowded = (filed.groupBy("mask", "key").count()
+                   .where((F.col("count") > most_together) & (F.bit_count("mask") < BITS - radius))
+                   .select("mask", "key").checkpoint())
+        wider = [(m, w) for (m,) in crowded.select("mask").distinct().collect() for w in finer_masks(m, radius + 1)]
+        if not wider:
+            return reduce(DataFrame.unionByName, settled, filed)
+        settled.append(filed.join(checked_broadcast(crowded), ["mask", "key"], "left_anti"))
+        steps = crowded.join(F.broadcast(spark.createDataFrame(wider, "mask long, wider long")), "mask")
+        filed = (filed.join(checked_broadcast(steps), ["mask", "key"])
+                 .select(F.col("wider").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("wider")).alias("key"), "fingerprint"))
+
+
+def link_fingerprints(prints: DataFrame, radius: int = 3, most_together: int = 1 << 15) -> DataFrame:
+    """Links between distinct fingerprints (column ``fingerprint``, long) that differ in at most ``radius`` bits.
+
+    Returns ``node`` and ``other``: not all pairs, but enough links to connect
+    whatever is connected.  At most about ``most_together`` fingerprints are compared
+    with each other in one task; larger sets are split by further bits.
+    """
+    work_dir(prints.sparkSession)
+    filed = (file_fingerprints(prints, radius, most_together)
+             .repartition("mask", "key").sortWithinPartitions("mask", "key"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
         for batch in chain(batches, [None]):
             if batch is not None:
-                file, key, value = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-                # One number per (file, key); two that meet would only be compared needlessly.
-                keys = np.concatenate([keys, key.astype(np.uint64) * M1 + file.astype(np.uint64)])
+                mask, key, value = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+                # One number per (mask, key); two that meet would only be compared needlessly.
+                keys = np.concatenate([keys, key.astype(np.uint64) * M1 + mask.astype(np.uint64)])
                 values = np.concatenate([values, value.astype(np.uint64)])
                 if not len(keys):
                     continue
@@ -220,7 +255,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     work_dir(docs.sparkSession)
     prints = docs.select(F.col(key).alias("key"), simhash_column(text, shingle_words).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("smallest"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("smallest")).checkpoint()
     roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
     placed = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")))
