@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexicon_example import tables
 from tonelex.functions.classes import ReturnClasses, class_of
@@ -37,6 +38,13 @@ def test_next_return_lookup_tolerance(spark):
     assert got[1][0] == dt.date(2024, 1, 8)
 
 
+def test_a_column_the_return_does_not_use_cannot_make_rows_differ(spark):
+    _, prices, _ = tables(spark)
+    twice = prices.unionByName(prices.withColumn("open", F.col("open") + 1))
+    assert sorted(mk.price_returns(twice).collect()) == sorted(mk.price_returns(prices).collect())
+    assert mk.price_returns(twice, "delta").count() == 0
+
+
 def test_unknown_kind_rejected(spark):
     _, prices, _ = tables(spark)
     with pytest.raises(ValueError):

@@ -119,7 +119,9 @@ class Context:
             span = self.news_span()
             first, last = first or span[0], last or span[1]
         stops = stop_word_list(self.tables.stop_terms, params.stop_list) if params.stop_list else None
-        plan = DailyLexiconPlan(self.spark, articles if articles is not None else self.articles, self.returns,
+        default = params.return_kind == LexiconParams.return_kind
+        returns = self.returns if default else price_returns(self.tables.prices, params.return_kind)
+        plan = DailyLexiconPlan(self.spark, articles if articles is not None else self.articles, returns,
                                 self.universe, stops, params, first, last, days, terms,
                                 articles if articles is not None else self.index)
         return plan

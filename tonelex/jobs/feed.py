@@ -41,7 +41,8 @@ def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ctx.out("ingest_prices")
     pr.write_clean_prices(clean, f"{out}/prices")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/prices").select(*pr.PRICE_COLUMNS)
+    # With a schema, tickers made of digits stay text.
+    return spark.read.schema(clean.schema).parquet(f"{out}/prices").select(*pr.PRICE_COLUMNS)
 
 
 def ingest_company_map(spark: SparkSession, data_dir: str) -> DataFrame:

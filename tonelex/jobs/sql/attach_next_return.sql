@@ -31,7 +31,7 @@ mentions AS (
   FROM items i JOIN universe u ON i.code = u.code
 ),
 price_rows AS (
-  SELECT * FROM (SELECT DISTINCT ticker, price_date, open, adj_close FROM prices)
+  SELECT * FROM (SELECT DISTINCT ticker, price_date, adj_close FROM prices)
   WHERE adj_close IS NOT NULL AND adj_close > 0
   QUALIFY count(*) OVER (PARTITION BY ticker, price_date) = 1
 ),

@@ -1,5 +1,5 @@
 WITH rows AS (
-  SELECT * FROM (SELECT DISTINCT ticker, price_date, open, adj_close FROM prices)
+  SELECT * FROM (SELECT DISTINCT ticker, price_date, adj_close FROM prices)
   WHERE adj_close IS NOT NULL
   QUALIFY count(*) OVER (PARTITION BY ticker, price_date) = 1
 ),

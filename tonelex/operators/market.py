@@ -23,12 +23,12 @@ KIND_COLUMNS = {
 
 
 def price_rows(prices: DataFrame, required=("adj_close",), positive: bool = True) -> DataFrame:
-    """Distinct price rows whose ``required`` columns are usable, one per ticker and day.
+    """Distinct ``required`` values per ticker and day, where all are usable.
 
     A ticker and day with two different usable rows is dropped, as in the
-    clean price table.
+    clean price table.  Columns that are not required cannot make rows differ.
     """
-    rows = prices.select("ticker", "price_date", "open", "adj_close").distinct()
+    rows = prices.select("ticker", "price_date", *required).distinct()
     for c in required:
         rows = rows.filter(F.col(c).isNotNull() & ((F.col(c) > 0) if positive else F.lit(True)))
     n = F.count("*").over(Window.partitionBy("ticker", "price_date"))
@@ -111,26 +111,30 @@ def price_returns(prices: DataFrame, kind: str = "delta_percentage_previous_day"
 def next_return_lookup(returns: DataFrame, tolerance: int = 4) -> DataFrame:
     """For each ticker and calendar day, the first return dated 1 to ``tolerance`` days later.
 
-    Columns: ticker, key_date, return_date, ret.  Each return row is copied
+    Columns: ticker, key_date, return_date, end_date (when the return is known),
+    ret.  Each return row is copied
     to the ``tolerance`` days before it (a fixed fan-out) and the earliest
     is kept per day, so the result has at most one row per ticker and day.
     """
     if tolerance < 1:
         raise ValueError("tolerance must be >= 1")
     offsets = F.sequence(F.lit(1), F.lit(tolerance))
-    fan = returns.select("ticker", F.col("price_date").alias("return_date"), "ret",
+    fan = returns.select("ticker", F.col("price_date").alias("return_date"), "end_date", "ret",
                          F.explode(offsets).alias("_k"))
     fan = fan.withColumn("key_date", F.date_sub("return_date", F.col("_k")))
-    best = fan.groupBy("ticker", "key_date").agg(F.min_by(F.struct("return_date", "ret"), "return_date").alias("_r"))
-    return best.select("ticker", "key_date", F.col("_r.return_date").alias("return_date"), F.col("_r.ret").alias("ret"))
+    best = fan.groupBy("ticker", "key_date").agg(F.min_by(F.struct("return_date", "end_date", "ret"), "return_date").alias("_r"))
+    return best.select("ticker", "key_date", "_r.return_date", "_r.end_date", "_r.ret")
 
 
-def attach_next_return(mentions: DataFrame, returns: DataFrame, tolerance: int = 4) -> DataFrame:
+def attach_next_return(mentions: DataFrame, returns: DataFrame, tolerance: int = 4, with_end: bool = False) -> DataFrame:
     """Mentions with the company's first return dated 1 to ``tolerance`` days after the news.
 
     Left outer: a mention with no such return keeps nulls in return_date and ret.
+    ``with_end`` adds the return's ``end_date``.
     """
     lookup = next_return_lookup(returns, tolerance)
+    if not with_end:
+        lookup = lookup.drop("end_date")
     return mentions.join(
         lookup.withColumnRenamed("key_date", "news_date"), ["ticker", "news_date"], "left")
 

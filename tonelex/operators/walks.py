@@ -98,7 +98,7 @@ def company_samples(mentions: DataFrame, returns: DataFrame, dates: DataFrame, l
 
     Each sample gets the ticker's first return dated 1 to ``tolerance`` days
     after the date; samples without one are dropped.  Columns: ticker,
-    sample_date, return_date, ret, label.
+    sample_date, return_date, end_date, ret, label.
     """
     seen = mentions.select("ticker", "news_date").distinct()
     candidates = (seen.select("ticker", F.explode(F.sequence(F.date_add("news_date", 1),
@@ -107,7 +107,7 @@ def company_samples(mentions: DataFrame, returns: DataFrame, dates: DataFrame, l
                   .distinct())
     lookup = next_return_lookup(returns, tolerance).withColumnRenamed("key_date", "sample_date")
     return (candidates.join(lookup, ["ticker", "sample_date"])
-            .select("ticker", "sample_date", "return_date", "ret", class_of(F.col("ret"), intervals).alias("label")))
+            .select("ticker", "sample_date", "return_date", "end_date", "ret", class_of(F.col("ret"), intervals).alias("label")))
 
 
 def walk_samples(samples: DataFrame, walks: DataFrame) -> DataFrame:

@@ -72,6 +72,8 @@ class LexiconParams:
                  f"ng{low}-{high}", f"stem{int(self.stemming)}", f"stop-{self.stop_list or 'none'}"]
         if not self.include_cutoff_day:
             parts.append("strict")
+        if self.return_kind != LexiconParams.return_kind:
+            parts.append(self.return_kind)
         return "_".join(parts)
 
 

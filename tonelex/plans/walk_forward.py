@@ -32,7 +32,13 @@ KEYS = ["walk"]
 
 @dataclass
 class WalkParams:
-    """Parameters of a walk-forward run (defaults follow the original study)."""
+    """Parameters of a walk-forward run (defaults follow the original study).
+
+    ``first_date`` and ``last_date`` (ISO dates, inclusive) limit the news of the
+    run; without them it covers the whole history.  Walk lexicons learn from
+    returns ``lexicon_horizon`` days ahead; with ``lexicon_half_life`` a return
+    counts half for every so many days between its news and the test period.
+    """
 
     split_size: int = 50
     n_training: int = 10
@@ -52,6 +58,10 @@ class WalkParams:
     ngram_range: tuple[int, int] = (1, 3)
     validation_fraction: float = 0.3
     tolerance: int = 4
+    first_date: str | None = None
+    last_date: str | None = None
+    lexicon_horizon: int = 0
+    lexicon_half_life: float | None = None
 
     def validate(self) -> "WalkParams":
         if self.relevance_mode not in mn.RELEVANCE_MODES:
@@ -64,6 +74,8 @@ class WalkParams:
             raise ValueError(f"unknown lexicon mode {self.lexicon_mode!r}")
         if self.horizon < 1:
             raise ValueError("horizon must be >= 1 (1 is next-day prediction)")
+        if self.lexicon_half_life is not None and self.lexicon_half_life <= 0:
+            raise ValueError("lexicon_half_life must be > 0")
         ReturnClasses.of(self.intervals)
         return self
 
@@ -89,8 +101,13 @@ class WalkForwardPlan:
 
     @property
     def index(self) -> DataFrame:
-        """Articles without text for selection and mentions (``articles`` when not given)."""
-        return self.article_index if self.article_index is not None else self.articles
+        """Articles of the date range, without text when ``article_index`` is given, for selection and mentions."""
+        rows = self.article_index if self.article_index is not None else self.articles
+        if self.params.first_date:
+            rows = rows.filter(F.col("news_date") >= F.lit(self.params.first_date).cast("date"))
+        if self.params.last_date:
+            rows = rows.filter(F.col("news_date") <= F.lit(self.params.last_date).cast("date"))
+        return rows
 
     # --- calendar and walks ---------------------------------------------------------
     @cached_property
@@ -133,7 +150,7 @@ class WalkForwardPlan:
     @cached_property
     def training(self) -> DataFrame:
         """Training samples whose returns are known before the walk's test period."""
-        return self.tagged.filter((F.col("role") == "train") & (F.col("return_date") < F.col("test_start")))
+        return self.tagged.filter((F.col("role") == "train") & (F.col("end_date") < F.col("test_start")))
 
     @cached_property
     def test(self) -> DataFrame:
@@ -155,8 +172,11 @@ class WalkForwardPlan:
         p = self.params
         days = checked_broadcast(wk.walk_days(self.walks, p.look_back).filter(F.col("role") == "train")
                                  .select("walk", F.col("day").alias("news_date"), "test_start"))
-        mr = attach_next_return(self.mentions, price_returns(self.prices, p.return_kind, 0), p.tolerance)
-        r = sc.counted_return(F.col("ret"), F.col("return_date"), F.col("test_start"), include_cutoff=False)
+        mr = attach_next_return(self.mentions, price_returns(self.prices, p.return_kind, p.lexicon_horizon), p.tolerance, with_end=True)
+        r = sc.counted_return(F.col("ret"), F.col("end_date"), F.col("test_start"), include_cutoff=False)
+        if p.lexicon_half_life:
+            age = F.datediff("test_start", "news_date")
+            r = r * F.pow(F.lit(0.5), age / F.lit(float(p.lexicon_half_life)))
         wm = mr.join(days, "news_date").withColumn("r", r)
         sizes = window_sizes(wm, KEYS, p.min_df, p.max_df)
         mt = mn.mention_terms(mr, self.walk_terms)
