@@ -17,6 +17,25 @@ def test_keeps_the_article_and_drops_what_surrounds_it():
         assert main_text(around.replace("{}", article.format(blocks))) == TEXT
 
 
+def test_keeps_an_article_inside_a_layout_named_after_its_parts():
+    blocks = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{p}</p>" for p in ARTICLE[1:])
+    comment = "A made-up reader comment, which is rather long and says many things about what the article tells. " * 9
+    after = (f"<div id='comments'><article class='comment'><p>{comment}</p></article></div>"
+             f"<div class='sidebar'>{MENU}<p>Read our other pages as well, there are many of them.</p></div>")
+    for wrapper in ("class='layout has-sidebar'", "id='content' class='with-comments'", "class='layout sidebar-right'",
+                    "class='page header-fixed'", "class='social'><div class='widget'"):
+        for article in ("<article>{}</article>", "<main><article>{}</article></main>", "<main>{}</main>"):
+            page = f"<body class='header-fixed'><nav>{MENU}</nav><div {wrapper}>{article.format(blocks)}{{}}</div><footer>(c) us</footer>"
+            assert main_text(page.format("")) == TEXT
+            if "<article>" in article:
+                assert main_text(page.format(after)) == TEXT
+        assert main_text(f"<main><div {wrapper}><article>{blocks}</article></div></main>") == TEXT
+        assert main_text(f"<div {wrapper}>{blocks}</div>") == TEXT
+        assert main_text(f"<article><div {wrapper}>{blocks}</div></article>") == TEXT
+    assert main_text(f"<article>{blocks}</article>{after}") == TEXT
+    assert main_text("<div class='banner'><h1>Site name</h1></div>") == ""
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text(f"<nav>{MENU}</nav>") == main_text("<!-- only -->") == ""
     assert main_text("just text, no tags") == "just text, no tags"

@@ -8,7 +8,9 @@ and lines above the page's threshold form the content regions.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,18 +27,32 @@ SKIPPED_NAMES = set("ad ads advert advertisement adverts advertising banner brea
                     "cookie cookies consent copyright disqus footer masthead menu modal nav navbar navigation newsletter notice "
                     "pagination popup promo promoted related replies reviews search share sharing sidebar social sponsor sponsored "
                     "subscribe toolbar widget".split())
+# First words of names that tell what a layout holds or lacks, as in "has-sidebar".
+LAYOUT_NAMES = set("has no with without".split())
 REGIONS = set("article main section div td body".split())
 
 
+class Place(NamedTuple):
+    """Where a line stands."""
+
+    region: tuple[int, bool] | None      # its number and whether it is a marked article; None for boilerplate
+    named: int                           # innermost element named like boilerplate; 0 for none
+    article: int                         # innermost <article>; 0 for none
+    title: bool                          # whether it is part of an <h1>
+
+
 class LineReader(HTMLParser):
-    """Collects the lines of a page: text, number of tags, and the region each stands in (None for boilerplate)."""
+    """Collects the lines of a page: text, number of tags, and the place each stands in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, bool] | None]] = []
-        self.open: list[tuple[str, tuple[int, bool] | None]] = [("", (0, False))]
+        self.lines: list[tuple[str, int, Place]] = []
+        self.open: list[tuple[str, Place]] = [("", Place((0, False), 0, 0, False))]
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.articles = 0
+        self.outer = [0]                                         # of each named element, the named element around it
+        self.titles: list[int] = []                              # the named element around each <h1>
+        self.with_article, self.with_title = {0}, {0}            # named elements that hold an <article> or <main>, or an <h1>
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -54,19 +70,35 @@ class LineReader(HTMLParser):
             return
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open[-1][0] == tag:
             self.open.pop()                                      # its end tag was left out
-        region = self.open[-1][1]
-        names = {w for name, value in attrs if name in ("class", "id", "role") and value
-                 for w in re.split(r"[^a-z]+", value.lower())}
+        region, named, article, title = self.open[-1][1]
+        names = {w for name, value in attrs if name in ("class", "id", "role") and value for part in value.lower().split()
+                 if (words := re.split(r"[^a-z]+", part))[0] not in LAYOUT_NAMES for w in words}
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         if region is not None:
             in_article = region[1]
-            if tag in SKIPPED or hidden or names & SKIPPED_NAMES and tag not in ("body", "html", "article", "main") \
-                    or not in_article and (tag == "header" or "header" in names):
+            if tag in SKIPPED or hidden or tag == "header" and not in_article:
                 region = None
-            elif tag in REGIONS and not in_article:
-                self.regions += 1
-                region = (self.regions, tag in ("article", "main"))
-        self.open.append((tag, region))
+            else:
+                if tag == "h1":
+                    self.titles.append(named)
+                    self.mark(self.with_title, named)
+                if tag in ("article", "main"):
+                    self.mark(self.with_article, named)
+                elif tag not in ("body", "html") and (names & SKIPPED_NAMES or "header" in names and not in_article):
+                    self.outer.append(named)
+                    named = len(self.outer) - 1
+                if tag == "article":
+                    self.articles += 1
+                    article = self.articles
+                if tag in REGIONS and not in_article:
+                    self.regions += 1
+                    region = (self.regions, tag in ("article", "main"))
+        self.open.append((tag, Place(region, named, article, title or tag == "h1")))
+
+    def mark(self, holders: set[int], named: int) -> None:
+        while named not in holders:
+            holders.add(named)
+            named = self.outer[named]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -81,6 +113,37 @@ class LineReader(HTMLParser):
         self.text.append(data)
 
 
+def layout_elements(reader: LineReader) -> set[int]:
+    """Elements named like boilerplate that in truth hold the page's article, and 0 for the page itself.
+
+    A layout is often named after a part of it ("sidebar-right").  Such an element is
+    opened if it holds an article, or the page's only title, that outweighs all text
+    outside of named elements by its text-to-tag ratios.  The search goes on inside it,
+    where comments and the like stay closed.  Once an article stands free, only its own
+    parts can be opened.
+    """
+    opened = {0}
+    while True:
+        closed_by = [0]                                          # the outermost element that is not open; 0 for none
+        for named in range(1, len(reader.outer)):
+            closed_by.append(closed_by[reader.outer[named]] or (0 if named in opened else named))
+        holders = reader.with_article if opened & set(reader.titles) else reader.with_article | reader.with_title
+        free, articles, closed = 0.0, set(), defaultdict(float)
+        for text, tags, place in reader.lines:
+            if place.region is None:
+                continue
+            ratio, element = len(text) / max(tags, 1), closed_by[place.named]
+            if not element:
+                free += ratio
+                articles |= {place.article} - {0}
+            elif element in holders and not place.title:
+                closed[element, place.article] += ratio
+        weight, element = max(((w, e) for (e, a), w in closed.items() if not articles or a in articles), default=(0.0, 0))
+        if weight <= free:
+            return opened
+        opened.add(element)
+
+
 def main_text(html: str | None, width: float = 1.0) -> str:
     """The article of a page: its blocks in page order, joined by an empty line; empty if there is none.
 
@@ -92,9 +155,10 @@ def main_text(html: str | None, width: float = 1.0) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    lines = reader.lines
-    if not lines:
+    if not reader.lines:
         return ""
+    opened = layout_elements(reader)
+    lines = [(text, tags, place.region if place.named in opened else None) for text, tags, place in reader.lines]
     ratios = np.array([len(text) / max(tags, 1) if region else 0.0 for text, tags, region in lines])
     reach = int(3 * width)
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / width) ** 2)
