@@ -100,5 +100,12 @@ def test_groups_equal_comparing_all_documents(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_different_texts_stay_whatever_their_keys(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "green", "blue", "grey")]
+    rows = [*zip([None, None, 7, 7], texts, strict=True), (None, texts[0]), (7, texts[3])]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

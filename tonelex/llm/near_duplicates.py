@@ -242,6 +242,17 @@ def link_fingerprints(prints: DataFrame, radius: int = 3, most_together: int = 1
     return filed.mapInArrow(link, "node long, other long")
 
 
+def fingerprint_groups(docs: DataFrame, key: str, text: str, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """``key`` and ``fingerprint`` of every row; and of every fingerprint its ``smallest`` key and the ``root`` of its group."""
+    work_dir(docs.sparkSession)
+    prints = docs.select(F.col(key).alias("key"), simhash_column(text, shingle_words).alias("fingerprint")).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("smallest")).checkpoint()
+    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
+    placed = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")))
+    return prints, placed
+
+
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
                           radius: int = 3) -> DataFrame:
     """Fingerprint and near-duplicate group of every row: ``key``, ``fingerprint`` (long) and ``component_id``.
@@ -253,12 +264,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     its members lack a key.  Only fingerprints are compared and connected, so any
     number of exact copies costs one of them.
     """
-    work_dir(docs.sparkSession)
-    prints = docs.select(F.col(key).alias("key"), simhash_column(text, shingle_words).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("smallest")).checkpoint()
-    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
-    placed = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")))
+    prints, placed = fingerprint_groups(docs, key, text, shingle_words, radius)
     named = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
     return (prints.join(placed.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
             .select(F.col("key").alias(key), "fingerprint", "component_id"))
@@ -266,11 +272,14 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
                        radius: int = 3) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: the one with the smallest key (null last)."""
-    groups = group_near_duplicates(docs, key, text, shingle_words, radius)
-    kept = (groups.groupBy("component_id")
-            .agg(F.min_by(F.struct(F.col(key).alias("kept_key"), F.col("fingerprint").alias("kept_print")),
-                          F.struct(F.col(key).isNull(), key, "fingerprint")).alias("kept"))
+    """``docs`` with one row of each near-duplicate group: the one with the smallest key (null last).
+
+    Groups are told apart by their fingerprints, as different texts can share a key or lack one.
+    """
+    prints, placed = fingerprint_groups(docs, key, text, shingle_words, radius)
+    kept = (prints.join(placed.select("fingerprint", "root"), "fingerprint").groupBy("root")
+            .agg(F.min_by(F.struct(F.col("key").alias("kept_key"), F.col("fingerprint").alias("kept_print")),
+                          F.struct(F.col("key").isNull(), "key", "fingerprint")).alias("kept"))
             .select("kept.*"))
     # A row is kept as one value, so that its columns cannot clash with these.
     rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("own_key"),
