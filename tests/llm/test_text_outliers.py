@@ -53,5 +53,21 @@ def test_rejects_what_differs_in_kind(spark):
     assert {r.doc_id for r in out if r.base_failed} == {2000, 2001, 2002}
 
 
+def test_rejects_many_repeated_words_alone(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(3000)]
+
+    def text(share, end):
+        line = " ".join(rng.choices(words, k=15)) + end
+        return " ".join(rng.choices(words, k=round(600 * (1 - share)))) + "\n" + line * round(600 * share / 15)
+
+    rows = [(i, " ".join(rng.choices(words, k=rng.randrange(50, 400)))) for i in range(300)]
+    rows += [(1000 + 10 * share + n, text(share / 100, end)) for share in (20, 30, 40, 45, 49) for n, end in enumerate((" ", "\n"))]
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
+    out = apply_quality_rules(docs).collect()
+    assert not any(r.base_failed for r in out)
+    assert {r.doc_id for r in out if not r.kept} == {1000 + 10 * share + n for share in (40, 45, 49) for n in (0, 1)}
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(spark.createDataFrame([], "text string, lang string, source string")).count() == 0

@@ -15,7 +15,7 @@ from tonelex.session import work_dir
 SPACE = r"[\x20\x09-\x0D]+"
 STATISTICS = ("word_length", "symbols", "repeated_lines", "repeated_words")
 # Spread that each statistic has at least, so that a group of near-equal texts rejects only what differs in kind.
-LEAST_SPREAD = (0.5, 0.3, 0.3, 0.12)
+LEAST_SPREAD = (0.5, 0.3, 0.3, 0.05)
 
 
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -55,7 +55,7 @@ def statistic_vector() -> list[Column]:
     """The statistics of a text, transformed so that ordinary texts spread evenly around their centre."""
     words = F.greatest(F.col("n_words"), F.lit(1))
     return [F.col("word_chars") / words, F.log1p(100 * F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1))),
-            F.log1p(100 * F.col("n_dup_lines") / words), F.sqrt(F.col("n_repeat_words") / words)]
+            F.log1p(100 * F.col("n_dup_lines") / words), F.col("n_repeat_words") / words]
 
 
 def squared_distance(values: list[Column], means: list[Column], covariance: dict[tuple[int, int], Column]) -> Column:
