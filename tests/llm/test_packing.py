@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tonelex.llm.packing import best_fit, pack_documents, pack_lengths
+from tonelex.llm.packing import best_fit, empty_bins, pack_documents, pack_lengths
 from tonelex.llm.token_ids import WordEncoder, context_limits, length_histogram, tokenizer_path
 
 TEXTS = ["", None, "Don't stop... ok, é.è", "<|endoftext|> <|ENDOFTEXT|>a<|endoftext|>", "ΣΑΣ İ á Á. Ⅻ.", "a,b,. x' 12.",
@@ -33,6 +33,13 @@ def test_bins_are_few_and_never_too_full(low, high, slack):
     assert len(set(bins)) <= slack * lengths.sum() / 100 + 1
 
 
+@pytest.mark.parametrize("seed,low,high,count", [(27, 15, 58, 30), (37, 18, 59, 60), (88, 27, 40, 200)])
+def test_search_goes_on_until_no_exchange_is_left(seed, low, high, count):
+    lengths = np.random.default_rng(seed).integers(low, high, count)
+    bins = pack_lengths(lengths, 100)
+    assert empty_bins(lengths, bins, 100).tolist() == bins.tolist()
+
+
 def test_packed_sequences_hold_every_document_once(spark):
     rng = random.Random(6)
     texts = TEXTS + [" ".join(rng.choices(["the", "cat", "sat,", "zxqv"], k=rng.randrange(60))) for _ in range(200)]

@@ -40,13 +40,12 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
-    """Exchange documents between underfull bins until no further bin gets empty.
+    """Exchange documents between underfull bins until no exchange is left.
 
     Bins are taken least filled first.  Each step moves a document out, exchanges one
     for a shorter one, or two for one, always so that an at least equally full bin
     gets as full as it can.  The sum of squared fills rises with every step, so the
-    search ends.  It also ends once fewer bins could not hold what is there, or when
-    a round through all underfull bins has emptied none.
+    search ends.  It also ends once fewer bins could not hold what is there.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
@@ -54,9 +53,9 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
     underfull = np.flatnonzero(fill < capacity)
     part = np.flatnonzero(np.isin(bins, underfull))              # only these documents can take part
     size, where = lengths[part], bins[part]
-    count, before = len(fill), len(fill) + 1
-    while needed < count < before:
-        before = count
+    count, moving = len(fill), True
+    while moving and count > needed:
+        moving = False
         for source in underfull[np.argsort(fill[underfull], kind="stable")]:
             while 0 < fill[source] < capacity and count > needed:
                 free = np.where((fill > 0) & (fill >= fill[source]), capacity - fill, -1)
@@ -64,6 +63,7 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
                 step = _best_step(size, where, np.flatnonzero(where == source), free)
                 if step is None:
                     break
+                moving = True
                 leaving, entering, target = step
                 moved = size[leaving].sum() - size[entering].sum()
                 where[leaving], where[entering] = target, source
