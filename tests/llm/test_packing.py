@@ -66,8 +66,11 @@ def test_packed_sequences_hold_every_document_once(spark):
 def test_context_limits_follow_from_the_histogram(spark):
     docs = spark.createDataFrame([(t,) for t in TEXTS], "text string")
     lengths = [len(ids_of(t)) for t in TEXTS]
-    rows = context_limits(length_histogram(docs, tokenizer_path())).collect()
-    assert {r.tokens for r in rows} == set(lengths)
+    histogram = length_histogram(docs, tokenizer_path())
+    assert {r.tokens for r in context_limits(histogram).collect()} == set(lengths)
+    limits = [2048, 4096, 10**6, lengths[2]]
+    rows = context_limits(histogram, limits).collect()
+    assert sorted(r.tokens for r in rows) == sorted({*lengths, *limits})
     for r in rows:
         assert r.documents == lengths.count(r.tokens)
         assert r.longer == sum(n > r.tokens for n in lengths)
@@ -80,3 +83,5 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(empty, tokenizer_path()).count() == 0
     assert context_limits(length_histogram(empty, tokenizer_path())).count() == 0
+    row = context_limits(length_histogram(empty, tokenizer_path()), [2048]).first()
+    assert (row.tokens, row.documents, row.truncated_tokens, row.share) == (2048, 0, 0, None)

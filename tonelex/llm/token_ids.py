@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKENIZER = "word_bpe_49k.json"
+USUAL_LIMITS = tuple(2 ** n for n in range(9, 18))               # 512 to 131,072
 # Byte-level vocabularies write a byte as its Latin-1 character, or, where that is not printable, as the next
 # character from 256 on.
 SYMBOLS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -87,16 +88,20 @@ def length_histogram(docs: DataFrame, path: str, text: str = "text") -> DataFram
     return docs.groupBy(lengths(text).alias("tokens")).agg(F.count("*").alias("documents"))
 
 
-def context_limits(histogram: DataFrame) -> DataFrame:
-    """What each length in a histogram means as a context limit.
+def context_limits(histogram: DataFrame, limits: Sequence[int] = ()) -> DataFrame:
+    """What each length in a histogram, and each of ``limits``, means as a context limit.
 
     Per row, with ``tokens`` as the limit: ``documents`` of exactly that length,
     ``longer`` ones that it would cut, ``total_tokens`` of all texts,
     ``truncated_tokens`` left after cutting each text at the limit, and ``share``,
     the part of texts no longer than it, so that a quantile is the first row to
     reach it.  All follow from sums over the histogram, which has at most one row per
-    token of the longest text.
+    token of the longest text.  Other limits join them as lengths that no text has;
+    without any text their ``share`` is null.
     """
+    spark = histogram.sparkSession
+    asked = spark.createDataFrame([(int(n), 0) for n in limits], "tokens long, documents long")
+    histogram = histogram.select("tokens", "documents").unionByName(asked).groupBy("tokens").agg(F.sum("documents").alias("documents"))
     upto = Window.orderBy("tokens").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = Window.orderBy("tokens").rowsBetween(1, Window.unboundedFollowing)
     everything = Window.orderBy("tokens").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,10 +110,10 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     return histogram.select(
         "tokens", "documents", longer.alias("longer"), F.sum(own).over(everything).alias("total_tokens"),
         (F.sum(own).over(upto) + longer * F.col("tokens")).alias("truncated_tokens"),
-        (F.sum("documents").over(upto) / F.sum("documents").over(everything)).alias("share"))
+        F.try_divide(F.sum("documents").over(upto), F.sum("documents").over(everything)).alias("share"))
 
 
 def token_length_report(spark, data_dir: str) -> DataFrame:
-    """Token counts of all documents at every context limit."""
+    """Token counts of all documents at every length that occurs and at the usual context limits."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("text")
-    return context_limits(length_histogram(docs, tokenizer_path()))
+    return context_limits(length_histogram(docs, tokenizer_path()), USUAL_LIMITS)
