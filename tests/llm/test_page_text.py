@@ -1,3 +1,6 @@
+import random
+import time
+
 from tonelex.llm.page_text import main_text, main_text_column
 
 ARTICLE = ["A headline", "First &amp; longest paragraph of the article, which has a good number of words in it.", "Short.",
@@ -43,3 +46,32 @@ def test_odd_pages(spark):
     assert main_text(f"<article><p>{long}<p>unclosed <b>tag") == f"{long.strip()}\n\nunclosed tag"
     pages = spark.createDataFrame([(None,), ("<p>a",), ("<p>a",)], "html string")
     assert sorted(r[0] for r in pages.select(main_text_column("html")).collect()) == ["", "a", "a"]
+
+
+def test_malformed_pages_are_read_to_their_end():
+    for odd in ("<![foo[x]]>", "<![ x ]>", "<![1]>", "<![CDATA[x]]>", "<!>", "<!-->", "</>", "<?x>", "<!doctype>", "<a b='", "&#xFFFFFFFF;"):
+        assert main_text(f"<article><p>before</p>{odd}<p>after</p></article>").startswith("before")
+    rng = random.Random(6)
+    parts = ["<!", "[", "]", ">", "<", "/", "p", "div", " ", "=", '"', "'", "--", "&", "#", ";", "!", "?", "cdata", "if", "\x00", "é", "<p>", "</div>"]
+    for _ in range(3000):
+        main_text("".join(rng.choices(parts, k=rng.randrange(40))))
+
+
+def test_unmatched_end_tags_cost_little():
+    started = time.perf_counter()
+    assert main_text("<div>" * 20_000 + "text" + "</section>" * 20_000) == "text"
+    assert time.perf_counter() - started < 5
+
+
+def test_paragraphs_stay_whatever_part_of_their_name_says():
+    page = "<article><h1>Title</h1><p id='share-prices'>Prices rose.</p><p class='social-security'>Benefits too.</p><p class='ad'>Buy!</p></article>"
+    assert main_text(page) == "Title\n\nPrices rose.\n\nBenefits too."
+
+
+def test_comments_are_told_by_name_and_by_structure():
+    blocks = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{p}</p>" for p in ARTICLE[1:])
+    comment = "<p>A made-up reader comment that is rather long and says many things about the article.</p>"
+    for comments in (f"<section id='responses'>{comment * 3}</section>", f"<article>{comment}</article>" * 2,
+                     f"<div itemprop='comment'>{comment}</div>", f"<div itemscope itemtype='https://schema.org/Comment'>{comment}</div>"):
+        assert main_text(f"<article>{blocks}{comments}</article>") == TEXT
+    assert main_text(f"<article class='page'><article>{blocks}</article></article>") == TEXT

@@ -8,7 +8,7 @@ and lines above the page's threshold form the content regions.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -25,11 +25,13 @@ SKIPPED = set("nav footer aside form script style noscript template button selec
 # Words that name boilerplate in class, id and role attributes.
 SKIPPED_NAMES = set("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments contentinfo "
                     "cookie cookies consent copyright disqus footer masthead menu modal nav navbar navigation newsletter notice "
-                    "pagination popup promo promoted related replies reviews search share sharing sidebar social sponsor sponsored "
-                    "subscribe toolbar widget".split())
+                    "pagination popup promo promoted related replies responses reviews search share sharing sidebar social sponsor "
+                    "sponsored subscribe toolbar widget".split())
 # First words of names that tell what a layout holds or lacks, as in "has-sidebar".
 LAYOUT_NAMES = set("has no with without".split())
 REGIONS = set("article main section div td body".split())
+# Blocks of running text.  Only a whole name marks one as boilerplate: a paragraph "share-prices" is no share button.
+TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd figcaption".split())
 
 
 class Place(NamedTuple):
@@ -48,12 +50,17 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, Place]] = []
         self.open: list[tuple[str, Place]] = [("", Place((0, False), 0, 0, False))]
+        self.open_tags: Counter[str] = Counter()
         self.text: list[str] = []
         self.tags = self.regions = self.articles = 0
         self.outer = [0]                                         # of each named element, the named element around it
         self.titles: list[int] = []                              # the named element around each <h1>
         self.with_article, self.with_title = {0}, {0}            # named elements that hold an <article> or <main>, or an <h1>
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` of any content, as browsers do; the parser itself stops at words it doesn't know."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.lines.append((text, self.tags, self.open[-1][1]))
@@ -69,10 +76,14 @@ class LineReader(HTMLParser):
         if tag in VOID:
             return
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open[-1][0] == tag:
-            self.open.pop()                                      # its end tag was left out
+            self.open_tags[self.open.pop()[0]] -= 1              # its end tag was left out
         region, named, article, title = self.open[-1][1]
-        names = {w for name, value in attrs if name in ("class", "id", "role") and value for part in value.lower().split()
-                 if (words := re.split(r"[^a-z]+", part))[0] not in LAYOUT_NAMES for w in words}
+        names = {part for name, value in attrs if name in ("class", "id", "role") and value for part in value.lower().split()}
+        if tag not in TEXT_BLOCKS:
+            names = {w for part in names if (words := re.split(r"[^a-z]+", part))[0] not in LAYOUT_NAMES for w in words}
+        # Markup has two ways to say that something is a comment on an article: an article inside it, and an item type.
+        reply = tag == "article" and article or any(name in ("itemprop", "itemtype") and (value or "").lower().endswith("comment")
+                                                    for name, value in attrs)
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         if region is not None:
             in_article = region[1]
@@ -82,11 +93,11 @@ class LineReader(HTMLParser):
                 if tag == "h1":
                     self.titles.append(named)
                     self.mark(self.with_title, named)
-                if tag in ("article", "main"):
-                    self.mark(self.with_article, named)
-                elif tag not in ("body", "html") and (names & SKIPPED_NAMES or "header" in names and not in_article):
+                if reply or tag not in ("body", "html", "article", "main") and (names & SKIPPED_NAMES or "header" in names and not in_article):
                     self.outer.append(named)
                     named = len(self.outer) - 1
+                if tag in ("article", "main"):
+                    self.mark(self.with_article, named)
                 if tag == "article":
                     self.articles += 1
                     article = self.articles
@@ -94,6 +105,7 @@ class LineReader(HTMLParser):
                     self.regions += 1
                     region = (self.regions, tag in ("article", "main"))
         self.open.append((tag, Place(region, named, article, title or tag == "h1")))
+        self.open_tags[tag] += 1
 
     def mark(self, holders: set[int], named: int) -> None:
         while named not in holders:
@@ -104,10 +116,12 @@ class LineReader(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        for n in range(len(self.open) - 1, 0, -1):
-            if self.open[n][0] == tag:
-                del self.open[n:]
-                break
+        if self.open_tags[tag]:                                  # each element is passed once, as what lies above is closed too
+            while True:
+                closed = self.open.pop()[0]
+                self.open_tags[closed] -= 1
+                if closed == tag:
+                    break
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
@@ -147,7 +161,8 @@ def layout_elements(reader: LineReader) -> set[int]:
 def main_text(html: str | None, width: float = 1.0) -> str:
     """The article of a page: its blocks in page order, joined by an empty line; empty if there is none.
 
-    Null or empty input, and pages of boilerplate alone, give an empty text.  ``width``
+    Null or empty input, and pages of boilerplate alone, give an empty text.  Malformed and very long pages are read
+    to their end, in time that grows with their length.  ``width``
     is the standard deviation of the smoothing, in lines.  A content region is kept
     whole, as an article's short lines belong to it.
     """
