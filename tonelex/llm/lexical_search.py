@@ -28,6 +28,7 @@ QUERIES_AT_ONCE = 2048
 SAMPLE = 4096
 BLOCK = 16
 MERGE_GROUPS = 256
+BATCH_BYTES = 4_000_000                                          # more documents at once make more alike blocks
 
 
 @dataclass(frozen=True)
@@ -212,7 +213,7 @@ def best_documents(docs: DataFrame, queries: list[Query], vocabulary: dict[bytes
     """The ``k`` highest-scoring documents of each query: ``query`` (its number), ``rank``, ``doc``, ``score``."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [Best(k, score) for score in least]
-        for batch in split_batches(batches, 1):
+        for batch in split_batches(batches, 1, BATCH_BYTES):
             lengths, owner, terms, counts = count_terms(batch.column(1), vocabulary)
             index = BatchIndex(owner, terms, scoring.gains(terms, counts, lengths[owner]), batch.num_rows, len(vocabulary))
             best_in_batch(index, batch.column(0).to_numpy(), queries, best)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tonelex.llm.components import connected_components
 from tonelex.llm.words import M1
 from tonelex.operators.util import checked_broadcast
-from tonelex.session import work_dir
+from tonelex.session import job_dir, work_dir
 
 BITS = 64
 ALL = ~np.uint64(0)
@@ -242,15 +242,12 @@ def link_fingerprints(prints: DataFrame, radius: int = 3, most_together: int = 1
     return filed.mapInArrow(link, "node long, other long")
 
 
-def fingerprint_groups(docs: DataFrame, key: str, text: str, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
-    """``key`` and ``fingerprint`` of every row; and of every fingerprint its ``smallest`` key and the ``root`` of its group."""
-    work_dir(docs.sparkSession)
-    prints = docs.select(F.col(key).alias("key"), simhash_column(text, shingle_words).alias("fingerprint")).checkpoint()
+def fingerprint_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """Of every fingerprint in ``prints`` (``key``, ``fingerprint``) its ``smallest`` key and the ``root`` of its group."""
     distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("smallest")).checkpoint()
     roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
-    placed = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")))
-    return prints, placed
+    return (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")))
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
@@ -264,7 +261,9 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     its members lack a key.  Only fingerprints are compared and connected, so any
     number of exact copies costs one of them.
     """
-    prints, placed = fingerprint_groups(docs, key, text, shingle_words, radius)
+    work_dir(docs.sparkSession)
+    prints = docs.select(F.col(key).alias("key"), simhash_column(text, shingle_words).alias("fingerprint")).checkpoint()
+    placed = fingerprint_groups(prints, radius)
     named = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
     return (prints.join(placed.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
             .select(F.col("key").alias(key), "fingerprint", "component_id"))
@@ -274,19 +273,19 @@ def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        radius: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest key (null last).
 
-    Groups are told apart by their fingerprints, as different texts can share a key or lack one.
+    Groups are told apart by their fingerprints, as different texts can share a key or lack one.  All columns
+    are kept, whatever their names.  The documents are stored once with their fingerprints and a number per row.
     """
-    prints, placed = fingerprint_groups(docs, key, text, shingle_words, radius)
-    kept = (prints.join(placed.select("fingerprint", "root"), "fingerprint").groupBy("root")
-            .agg(F.min_by(F.struct(F.col("key").alias("kept_key"), F.col("fingerprint").alias("kept_print")),
-                          F.struct(F.col("key").isNull(), "key", "fingerprint")).alias("kept"))
-            .select("kept.*"))
+    spark = docs.sparkSession
+    folder = job_dir(spark, "fingerprints", fresh=True)
     # A row is kept as one value, so that its columns cannot clash with these.
-    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("own_key"),
-                       simhash_column(text, shingle_words).alias("own_print"))
-    return (rows.join(kept, F.col("own_key").eqNullSafe(F.col("kept_key")) & (F.col("own_print") == F.col("kept_print")),
-                      "left_semi")
-            .dropDuplicates(["own_key", "own_print"]).select("doc.*"))
+    (docs.select(F.struct("*").alias("doc"), F.col(key).alias("key"), simhash_column(text, shingle_words).alias("fingerprint"),
+                 F.monotonically_increasing_id().alias("row")).write.parquet(folder))
+    stored = spark.read.parquet(folder)
+    placed = fingerprint_groups(stored.select("key", "fingerprint"), radius)
+    kept = (stored.select("key", "fingerprint", "row").join(placed.select("fingerprint", "root"), "fingerprint").groupBy("root")
+            .agg(F.min_by("row", F.struct(F.col("key").isNull(), "key", "fingerprint", "row")).alias("row")))
+    return stored.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_groups(spark, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tonelex.llm.memory import freeing
 from tonelex.llm.token_ids import tokenizer_path, word_encoder
+from tonelex.llm.words import split_batches
 from tonelex.session import job_dir
 
 
@@ -110,21 +112,19 @@ def token_pieces(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(path), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in split_batches(batches, 1):
             rows = []
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                for name, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
-                    ids += end
-                    rows += [(name, n, a // 4, len(ids[a:a + 4 * size]) // 4, zlib.crc32(ids[a:a + 4 * size]))
-                             for n, a in enumerate(range(0, len(ids), 4 * size))]
+            for name, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
+                ids += end
+                rows += [(name, n, a // 4, len(ids[a:a + 4 * size]) // 4, zlib.crc32(ids[a:a + 4 * size]))
+                         for n, a in enumerate(range(0, len(ids), 4 * size))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                              names=names)
 
     names = [key, "piece", "start", "length", "ids_crc32"]
     schema = docs.select(key).schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids_crc32", "long")
     types = [to_arrow_type(f.dataType) for f in schema]
-    return docs.select(key, text).mapInArrow(cut, schema)
+    return docs.select(key, text).mapInArrow(freeing(cut), schema)
 
 
 def pack_documents(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", size: int = 4096,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonelex.llm.language_model import held_out
+from tonelex.llm.memory import freeing
 from tonelex.llm.words import Words, find_words, hash_words, split_batches
 
 WORD_FEATURES = 1 << 14
@@ -142,7 +143,7 @@ def train_quality_classifier(docs: DataFrame, labels: DataFrame, key: str = "doc
             yield pa.RecordBatch.from_arrays([*packed, *batch.columns[1:]], names=["features", "amounts", "label", "place", "print"])
 
     schema = "features binary, amounts binary, label " + dict(texts.dtypes)["label"] + ", place long, print long"
-    rows = texts.mapInArrow(describe, schema).orderBy("place", "print").limit(most_rows).toArrow()
+    rows = texts.mapInArrow(freeing(describe), schema).orderBy("place", "print").limit(most_rows).toArrow()
     features, values = (np.frombuffer(b"".join(rows[name].to_pylist()), kind)
                         for name, kind in (("features", np.int32), ("amounts", np.float32)))
     sizes = np.array([len(f) // 4 for f in rows["features"].to_pylist()], np.int64)
@@ -163,7 +164,7 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine, text: str = "t
             scores = 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=schema.names)
 
-    return docs.select(kept).mapInArrow(run, schema)
+    return docs.select(kept).mapInArrow(freeing(run), schema)
 
 
 def fit_on_folder(spark, data_dir: str) -> FactorisationMachine:

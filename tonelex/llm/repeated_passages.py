@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonelex.llm.hash_tables import BLOCK, HashTable, build_table, in_chunks, shard_count
+from tonelex.llm.memory import freeing
 from tonelex.llm.words import Words, find_words, hash_words, join_hashes, split_batches
 from tonelex.session import job_dir
 
@@ -93,7 +94,7 @@ def _repeated(docs: DataFrame, text: str, length: int, levels: list[int], tables
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return in_chunks(split_batches(batches, 0), places, shards)
 
-    table, summary = build_table(docs.select(text).mapInArrow(count, BLOCK), f"{folder}/{size}", shards, "uint32",
+    table, summary = build_table(docs.select(text).mapInArrow(freeing(count), BLOCK), f"{folder}/{size}", shards, "uint32",
                                  finish=keep)
     return table, summary.agg(F.sum("entries")).first()[0]
 
@@ -135,7 +136,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, text: str = "tex
             columns += [pa.array(words.counts(), pa.int64()), pa.array(removed, pa.int64()), pa.array(digests)]
             yield pa.RecordBatch.from_arrays(columns, names=[*kept_columns, *dict(added)])
 
-    return docs.select(kept_columns).mapInArrow(cut, schema)
+    return docs.select(kept_columns).mapInArrow(freeing(cut), schema)
 
 
 def _kept_texts(column: pa.Array, words: Words, gone: np.ndarray) -> tuple[list, list, np.ndarray]:

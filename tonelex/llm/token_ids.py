@@ -25,6 +25,18 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def in_pieces(texts: Iterable[str | None], most: int = 1_000_000) -> Iterable[list[str | None]]:
+    """The same texts in lists of at most ``most`` characters, or one longer text."""
+    piece, size = [], 0
+    for text in texts:
+        if piece and size + len(text or "") > most:
+            yield piece
+            piece, size = [], 0
+        piece.append(text)
+        size += len(text or "")
+    yield piece
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
@@ -35,7 +47,7 @@ class WordEncoder:
     ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"           # Spark runs a task per core already
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
         self.model = self.tokenizer.model
@@ -84,7 +96,8 @@ def length_histogram(docs: DataFrame, path: str, text: str = "text") -> DataFram
     """How many texts have each encoded length: ``tokens``, ``documents``.  Null text has length 0."""
     @F.pandas_udf("long")
     def lengths(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(ids) // 4 for ids in word_encoder(path).encode(texts)], dtype="int64")
+        encoder = word_encoder(path)
+        return pd.Series([len(ids) // 4 for piece in in_pieces(texts) for ids in encoder.encode(piece)], dtype="int64")
     return docs.groupBy(lengths(text).alias("tokens")).agg(F.count("*").alias("documents"))
 
 

@@ -50,7 +50,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_batches(batches: Iterator[pa.RecordBatch], column: int, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def split_batches(batches: Iterator[pa.RecordBatch], column: int, limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of text, or one longer text, to bound a task's memory."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
