@@ -3,10 +3,17 @@
 Each stage works on all documents that the one before kept.  All stages but the
 last return the columns of ``documents``; ``run`` writes what a stage returns to the
 session's shared folder and reads it back for the next.
+
+Documents may have further columns, of any name; they come through unchanged.  A null
+text counts as empty, a null source is a source of its own, and documents without a key
+are told apart by their texts.  Repeated rows are near duplicates of each other, so one
+stays.  An empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonelex.llm.near_duplicates import keep_one_per_group
@@ -18,9 +25,19 @@ from tonelex.llm.token_ids import tokenizer_path
 from tonelex.session import job_dir
 
 
+def with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that an operator returns, with the columns of ``docs`` alone.
+
+    Columns that the operator does not read go through it under numbers, so none that it adds can replace them.
+    """
+    names = [c if c in ("doc_id", "text", "source") else f"column {i}" for i, c in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(*[f"`{n}`" for n in names]).toDF(*docs.columns)
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier scores 0.7 or more."""
-    return score_quality(docs, fit_on_folder(spark, data_dir), name="quality_score").where("quality_score >= 0.7").select(docs.columns)
+    machine = fit_on_folder(spark, data_dir)
+    return with_own_columns(docs, lambda rows: score_quality(rows, machine).where("score >= 0.7"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 35 words or more that stand elsewhere too."""
-    return remove_repeated_passages(docs).select(docs.columns)
+    return with_own_columns(docs, remove_repeated_passages)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
