@@ -3,7 +3,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tonelex.operators import models as md
 from tonelex.operators import walks as wk
 
 
@@ -73,24 +72,6 @@ def test_class_weights(spark):
     assert w[0] == pytest.approx(4 / 6) and w[1] == pytest.approx(2 * 4 / 2)
 
 
-def test_naive_bayes_recovers_planted_signal(spark):
-    import random
-
-    rnd = random.Random(7)
-    rows = []
-    for walk in (1, 2):
-        for i in range(200):
-            label = rnd.choice([-1, 0, 1])
-            x = [label * 2.0 + rnd.gauss(0, 0.5), rnd.gauss(0, 1)]
-            rows.append((walk, i, label, x, 0.0))
-    df = spark.createDataFrame(rows, "walk int, i int, label int, features array<double>, ret double")
-    model = md.fit_naive_bayes(df.filter("i < 150"), ["walk"])
-    preds = md.predict_naive_bayes(df.filter("i >= 150"), model, ["walk"]).collect()
-    acc = sum(r.label == r.predicted_label for r in preds) / len(preds)
-    assert acc > 0.9
-    assert all(abs(sum(r.outputs) - 1) < 1e-6 for r in preds)
-
-
 def test_cluster_vectors_fixed_point():
     import numpy as np
 

@@ -204,7 +204,7 @@ def walk_forward_neural(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward predicted next returns and the classes they imply."""
     plan = walk_plan(spark, data_dir)
-    preds = plan.predictions()
+    preds = plan.return_predictions()
     return preds.select("walk", F.col("ticker").alias("code"), "sample_date", "ret", "label", "predicted_ret",
                         md.decode_regression(F.col("predicted_ret"), plan.params.intervals).alias("predicted_label"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -28,13 +30,13 @@ def model_vectors(word_vectors: DataFrame, model: str) -> DataFrame:
 
 
 def embed_articles(tokens: DataFrame, word_vectors: DataFrame, mode: str = "sentiment_we",
-                   lexicon: DataFrame | None = None) -> DataFrame:
+                   lexicon: DataFrame | None = None, keys: Sequence[str] = ("walk",)) -> DataFrame:
     """Mean word vector of each article's tokens: walk, article_id, matched, vector.
 
     Token occurrences are counted per article first and the mean is a
     weighted vector aggregate (``Summarizer``), so no per-dimension rows are
     made.  With ``lexicon`` (walk, term) only tokens whose stem is a
-    single-word lexicon term are kept, giving one vector per walk.
+    single-word lexicon term are kept, giving one vector per walk, or whatever ``keys`` of the lexicon name.
     Articles with no matched token have no row.
     """
     if mode not in EMBEDDING_MODES:
@@ -47,13 +49,13 @@ def embed_articles(tokens: DataFrame, word_vectors: DataFrame, mode: str = "sent
         pairs = tokens.select("article_id", F.explode(F.arrays_zip(F.col("tokens").alias("term"),
                                                                    stem_tokens(F.col("tokens")).alias("stem"))).alias("z"))
         counts = pairs.groupBy("article_id", F.col("z.term").alias("term"), F.col("z.stem").alias("stem")).count()
-        words = lexicon.filter(~F.col("term").contains(" ")).select("walk", F.col("term").alias("stem")).distinct()
+        words = lexicon.filter(~F.col("term").contains(" ")).select(*keys, F.col("term").alias("stem")).distinct()
         counts = counts.join(words, "stem").drop("stem")
     joined = counts.join(vectors, "term")
-    agg = joined.groupBy("walk", "article_id").agg(
+    agg = joined.groupBy(*keys, "article_id").agg(
         F.sum("count").alias("matched"),
         Summarizer.mean(array_to_vector("vector"), F.col("count").cast("double")).alias("_mean"))
-    return agg.select("walk", "article_id", F.col("matched").cast("long").alias("matched"),
+    return agg.select(*keys, "article_id", F.col("matched").cast("long").alias("matched"),
                       vector_to_array("_mean").alias("vector"))
 
 

@@ -65,6 +65,16 @@ def resolve_tickers(articles: DataFrame, company_map: DataFrame) -> DataFrame:
                     "ticker"))
 
 
+def industry_mentions(articles: DataFrame, company_map: DataFrame, *kept: str) -> DataFrame:
+    """Mentions of every industry's companies; a company of two industries has its mentions in both.
+
+    Columns: industry, article_id, mention_pos, code, ticker, news_date, and those of ``kept``.
+    """
+    cmap = checked_broadcast(company_map.select("industry", "code", "ticker"))
+    items = articles.select("article_id", "news_date", *kept, F.posexplode("codes_about").alias("mention_pos", "code"))
+    return items.join(cmap, "code").select("industry", "article_id", F.col("mention_pos").cast("int"), "code", "ticker", "news_date", *kept)
+
+
 def restrict_mentions(mentions: DataFrame) -> DataFrame:
     """Mention and distinct-article counts per ticker and news date."""
     return (mentions.groupBy("ticker", "news_date")

@@ -1,79 +1,14 @@
-"""A per-walk classifier fitted for all walks in one aggregation.
-
-The model is Gaussian naive Bayes on the flattened cluster centroids.  Its
-parameters are per-class feature means and variances, which are plain
-grouped aggregates: one ``groupBy(walk, label)`` fits every walk at once,
-each only on its own training rows.  Prediction joins the (small) model
-table and evaluates the class log-likelihoods with array expressions, so
-it stays in the JVM.  The regression variant predicts the expected return
-under the class posterior.
-"""
+"""How model outputs read as labels."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..functions.classes import class_of
 
 # Output order of class probabilities: classes 0, 1 and -1.
 CLASS_ORDER = (0, 1, -1)
-# Share of the largest feature variance added to every variance, for stability.
-VAR_SMOOTHING = 1e-9
-
-
-def fit_naive_bayes(train: DataFrame, keys: list[str], features: str = "features", label: str = "label",
-                    weight: str | None = None) -> DataFrame:
-    """Per-key, per-class priors, means and variances: keys, label, log_prior, mean, var, mean_ret."""
-    vec = array_to_vector(F.col(features))
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    stats = (train.filter(F.col(label).isNotNull())
-             .groupBy(*keys, label).agg(
-                 Summarizer.metrics("mean", "variance").summary(vec, w).alias("_s"),
-                 F.sum(w).alias("_n"), F.avg("ret").alias("mean_ret")))
-    stats = stats.select(*keys, label, "_n", "mean_ret", vector_to_array("_s.mean").alias("mean"),
-                         vector_to_array("_s.variance").alias("_var"))
-    totals = stats.groupBy(*keys).agg(F.sum("_n").alias("_total"),
-                                      F.max(F.array_max("_var")).alias("_vmax"))
-    model = stats.join(totals, keys)
-    eps = F.greatest(F.col("_vmax") * F.lit(VAR_SMOOTHING), F.lit(1e-12))
-    return model.select(*keys, label, F.log(F.col("_n") / F.col("_total")).alias("log_prior"), "mean",
-                        F.transform("_var", lambda v: F.coalesce(v, F.lit(0.0)) + eps).alias("var"), "mean_ret")
-
-
-def _log_likelihood(x: Column, cls: Column) -> Column:
-    terms = F.zip_with(F.arrays_zip(x.alias("x"), cls["mean"].alias("m")), cls["var"],
-                       lambda xm, v: F.log(F.lit(2 * math.pi) * v) + (xm["x"] - xm["m"]) * (xm["x"] - xm["m"]) / v)
-    return cls["log_prior"] - F.lit(0.5) * F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
-
-
-def predict_naive_bayes(test: DataFrame, model: DataFrame, keys: list[str], features: str = "features",
-                        label: str = "label") -> DataFrame:
-    """Adds ``outputs`` (probabilities of classes 0, 1, -1), ``predicted_label`` and ``predicted_ret``.
-
-    A class absent from a walk's training rows gets probability 0.
-    """
-    packed = model.groupBy(*keys).agg(*[
-        F.first(F.when(F.col(label) == c, F.struct("log_prior", "mean", "var", "mean_ret")), ignorenulls=True).alias(f"_c{i}")
-        for i, c in enumerate(CLASS_ORDER)])
-    joined = test.join(F.broadcast(packed), keys)                # one row per walk
-    x = F.col(features)
-    lls = [F.coalesce(_log_likelihood(x, F.col(f"_c{i}")), F.lit(float("-inf"))) for i in range(len(CLASS_ORDER))]
-    joined = joined.withColumn("_ll", F.array(*lls))
-    top = F.array_max("_ll")
-    joined = joined.withColumn("_e", F.transform("_ll", lambda v: F.exp(v - top)))
-    total = F.aggregate("_e", F.lit(0.0), lambda a, b: a + b)
-    joined = joined.withColumn("outputs", F.transform("_e", lambda e: e / total))
-    expected = F.lit(0.0)
-    for i in range(len(CLASS_ORDER)):
-        expected = expected + F.col("outputs")[i] * F.coalesce(F.col(f"_c{i}.mean_ret"), F.lit(0.0))
-    return (joined.withColumn("predicted_label", decode_outputs(F.col("outputs")))
-            .withColumn("predicted_ret", expected)
-            .drop("_ll", "_e", *[f"_c{i}" for i in range(len(CLASS_ORDER))]))
 
 
 def decode_outputs(outputs: Column) -> Column:

@@ -17,6 +17,8 @@ Two plans compute scores:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,21 +131,22 @@ def all_mode_scores(tfidf_rows: DataFrame, keys: list[str]) -> DataFrame:
 
 # --- pre-aggregated plan -------------------------------------------------------------
 
-def preaggregate(mention_returns_terms: DataFrame, mode: str, min_df=None, group: list[str] | None = None
-                 ) -> DataFrame:
+def preaggregate(mention_returns_terms: DataFrame, mode: str, min_df=None, group: list[str] | None = None,
+                 valid: Sequence[str] = ()) -> DataFrame:
     """Reduce mention-term rows to ``(term, news_date, return_date)`` groups.
 
     Columns: term, news_date, return_date, cnt, wsum, nz, where wsum and nz
     are the sum and non-zero count of the weight (r or |r|) of mentions that
     have a return.  With an integer ``min_df``, terms found in fewer mentions
     over all dates are dropped: they cannot reach ``min_df`` in any window.
-    ``group`` adds keys (say, industry) that stay separate throughout.
+    ``group`` adds keys (say, industry) that stay separate throughout, ``valid`` the two
+    columns of ``windows.window_days``.
     """
     group = list(group or [])
     if mode not in ("only_delta", "only_abs_delta"):
         raise ValueError("pre-aggregation applies to only_delta and only_abs_delta")
     w = F.col("ret") if mode == "only_delta" else F.abs(F.col("ret"))
-    pre = mention_returns_terms.groupBy(*group, "term", "news_date", "return_date").agg(
+    pre = mention_returns_terms.groupBy(*group, *valid, "term", "news_date", "return_date").agg(
         F.count("*").alias("cnt"), F.sum(w).alias("wsum"), F.count_if(w != 0).alias("nz"))
     if min_df is not None and is_count(min_df) and min_df > 1:
         total = F.sum("cnt").over(Window.partitionBy(*group, "term"))
@@ -153,7 +156,7 @@ def preaggregate(mention_returns_terms: DataFrame, mode: str, min_df=None, group
 
 def preaggregated_window_stats(pre: DataFrame, first, last, look_back: int, include_cutoff: bool = True,
                                days: DataFrame | None = None, half_life: float | None = None,
-                               group: list[str] | None = None) -> DataFrame:
+                               group: list[str] | None = None, valid: Sequence[str] = ()) -> DataFrame:
     """Copy pre-aggregated groups to their days and add them up.
 
     Columns: group keys, lexicon_date, term, df, wsum, nz.  With ``half_life`` each
@@ -163,7 +166,7 @@ def preaggregated_window_stats(pre: DataFrame, first, last, look_back: int, incl
     lo = F.date_sub(F.lit(first).cast("date"), look_back)
     hi = F.date_sub(F.lit(last).cast("date"), 1)
     rows = (pre.filter(F.col("news_date").between(lo, hi))
-            .withColumn("lexicon_date", F.explode(window_days(F.col("news_date"), first, last, look_back))))
+            .withColumn("lexicon_date", F.explode(window_days(F.col("news_date"), first, last, look_back, valid))))
     if days is not None:
         rows = rows.join(F.broadcast(days.select("lexicon_date").distinct()), "lexicon_date", "left_semi")
     cutoff = F.col("lexicon_date")

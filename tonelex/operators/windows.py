@@ -8,6 +8,8 @@ clipped to the requested days.  The fan-out is fixed by ``look_back``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +17,18 @@ from ..params import is_count
 from .util import day_range
 
 
-def window_days(date_col: Column, first, last, look_back: int) -> Column:
-    """Days ``D`` in ``[first, last]`` whose window contains ``date_col``."""
-    start = F.greatest(F.date_add(date_col, 1), F.lit(first).cast("date"))
-    end = F.least(F.date_add(date_col, look_back), F.lit(last).cast("date"))
+def window_days(date_col: Column, first, last, look_back: int, valid: Sequence[str] = ()) -> Column:
+    """Days ``D`` in ``[first, last]`` whose window contains ``date_col``.
+
+    ``valid`` may name two columns with the first and last day on which the row counts (null: no limit).
+    """
+    start = F.greatest(F.date_add(date_col, 1), F.lit(first).cast("date"), *valid[:1])
+    end = F.least(F.date_add(date_col, look_back), F.lit(last).cast("date"), *valid[1:])
     return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
 
 
 def assign_windows(df: DataFrame, first, last, look_back: int, date_col: str = "news_date",
-                   days: DataFrame | None = None) -> DataFrame:
+                   days: DataFrame | None = None, valid: Sequence[str] = ()) -> DataFrame:
     """Copy each row to every day of ``[first, last]`` whose window holds it.
 
     Adds ``lexicon_date``.  ``days`` (a one-column table of ``lexicon_date``)
@@ -33,7 +38,7 @@ def assign_windows(df: DataFrame, first, last, look_back: int, date_col: str = "
     lo = F.date_sub(F.lit(first).cast("date"), look_back)
     hi = F.date_sub(F.lit(last).cast("date"), 1)
     near = df.filter(F.col(date_col).between(lo, hi))
-    out = near.withColumn("lexicon_date", F.explode(window_days(F.col(date_col), first, last, look_back)))
+    out = near.withColumn("lexicon_date", F.explode(window_days(F.col(date_col), first, last, look_back, valid)))
     if days is not None:
         out = out.join(F.broadcast(days.select("lexicon_date").distinct()), "lexicon_date", "left_semi")
     return out

@@ -8,6 +8,7 @@ between nodes only at the shuffles of those groupings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -212,39 +213,34 @@ class DailyLexiconPlan:
 
 def industry_lexicons(spark: SparkSession, articles: DataFrame, article_index: DataFrame, returns: DataFrame,
                       company_map: DataFrame, stop_words: list[str] | None, params: LexiconParams, first: str,
-                      last: str, terms: DataFrame | None = None) -> DataFrame:
+                      last: str, terms: DataFrame | None = None, valid: Sequence[str] = ()) -> DataFrame:
     """Daily lexicons of every industry of ``company_map`` as one plan.
 
     Mentions carry their industry (a code counts for each industry whose
     map has it), and every window statistic is keyed by industry and day,
     so all industries share one pass over the terms and one set of
     shuffles.  Only the pre-aggregated modes (``only_delta``,
-    ``only_abs_delta``) are supported.  Columns: industry, lexicon_date,
+    ``only_abs_delta``) are supported.  ``valid`` may name two columns of ``article_index`` with
+    the first and last lexicon day on which an article counts.  Columns: industry, lexicon_date,
     term, polarity, score.
     """
-    from ..operators.util import checked_broadcast
-
     params.validate()
     if params.mode not in ("only_delta", "only_abs_delta"):
         raise ValueError("industry_lexicons supports only_delta and only_abs_delta")
     keys = ["industry", "lexicon_date"]
     lo = F.date_sub(F.lit(first).cast("date"), params.look_back)
     hi = F.date_sub(F.lit(last).cast("date"), 1)
-    cmap = checked_broadcast(company_map.select("industry", "code", "ticker"))
-    items = (article_index.filter(F.col("news_date").between(lo, hi))
-             .select("article_id", "news_date", F.posexplode("codes_about").alias("mention_pos", "code")))
-    mentions = items.join(cmap, "code").select("industry", "article_id", F.col("mention_pos").cast("int"), "code",
-                                               "ticker", "news_date")
+    mentions = mn.industry_mentions(article_index.filter(F.col("news_date").between(lo, hi)), company_map, *valid)
     mention_returns = attach_next_return(mentions, returns, params.tolerance)
-    windowed = assign_windows(mention_returns, first, last, params.look_back)
+    windowed = assign_windows(mention_returns, first, last, params.look_back, valid=valid)
     sizes = window_sizes(windowed, keys, params.min_df, params.max_df)
     if terms is None:
         wanted = articles.join(mentions.select("article_id").distinct(), "article_id", "left_semi")
         terms = mn.article_terms(wanted, stop_words if params.stop_list else None, params.stemming,
                                  params.ngram_range)
-    rows = mn.mention_terms(mention_returns, terms).select("industry", "term", "news_date", "return_date", "ret")
-    pre = sc.preaggregate(rows, params.mode, params.min_df, group=["industry"])
+    rows = mn.mention_terms(mention_returns, terms).select("industry", "term", "news_date", "return_date", "ret", *valid)
+    pre = sc.preaggregate(rows, params.mode, params.min_df, group=["industry"], valid=valid)
     stats = sc.preaggregated_window_stats(pre, first, last, params.look_back, params.include_cutoff_day,
-                                          group=["industry"])
+                                          group=["industry"], valid=valid)
     scores = sc.preaggregated_scores(stats, sizes, keys)
     return sc.lexicon_by_bands(scores, keys, params.positive_band, params.negative_band)

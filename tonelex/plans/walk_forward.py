@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ..functions.classes import ReturnClasses
 from ..operators import features as ft
+from ..operators import linear
 from ..operators import mentions as mn
-from ..operators import models as md
 from ..operators import scoring as sc
 from ..operators import walks as wk
 from ..operators.market import attach_next_return, price_returns
@@ -249,7 +249,7 @@ class WalkForwardPlan:
 
     # --- model ----------------------------------------------------------------------
     def predictions(self, live_lexicon: bool | None = None) -> DataFrame:
-        """walk, ticker, sample_date, ret, label, outputs, predicted_label, predicted_ret.
+        """walk, ticker, sample_date, ret, label, outputs, predicted_label.
 
         Embeddings are restricted to each walk's own lexicon when the embedding
         mode is a specialised one, unless ``live_lexicon`` says otherwise.
@@ -264,10 +264,15 @@ class WalkForwardPlan:
             built = self.built_samples().select("ticker", "sample_date", "features")
             train = self.training.join(built, ["ticker", "sample_date"])
             test = self.test.join(built, ["ticker", "sample_date"])
-        model = md.fit_naive_bayes(train, KEYS)
-        preds = md.predict_naive_bayes(test.select("walk", "ticker", "sample_date", "ret", "label", "features"),
-                                       model, KEYS)
-        return preds.select("walk", "ticker", "sample_date", "ret", "label", "outputs", "predicted_label", "predicted_ret")
+        preds = linear.predict_class(test, linear.fit_discriminant(train, KEYS), KEYS)
+        return preds.select("walk", "ticker", "sample_date", "ret", "label", "outputs", "predicted_label")
+
+    def return_predictions(self) -> DataFrame:
+        """walk, ticker, sample_date, ret, label, predicted_ret, by least squares on each walk's training samples."""
+        built = self.built_samples().select("ticker", "sample_date", "features")
+        model = linear.fit_least_squares(self.training.join(built, ["ticker", "sample_date"]), KEYS)
+        preds = linear.predict_value(self.test.join(built, ["ticker", "sample_date"]), model, KEYS)
+        return preds.select("walk", "ticker", "sample_date", "ret", "label", "predicted_ret")
 
     def neural_predictions(self, net=None, work: str | None = None, balanced: bool = True) -> DataFrame:
         """Predictions of a per-walk neural network (``operators.neural``).

@@ -80,6 +80,22 @@ def article_index(news: DataFrame) -> DataFrame:
                     code_list(F.col("codes_relevance")).alias("codes_relevance")))
 
 
+def article_versions(news: DataFrame) -> DataFrame:
+    """Every form of every article with the days on which it was the latest one delivered.
+
+    ``valid_from`` and ``valid_to`` are the first and last such day, a day counting what was delivered before it
+    began (``valid_to`` is null for the current form).  ``article_id`` is unique per form.  Forms replaced within a day, and
+    those without a readable publication time, have no row.  Other columns are those of ``current_articles``.
+    """
+    rows = news.dropDuplicates(["article_id", "ingested_at"])
+    following = F.lead("ingested_at").over(Window.partitionBy("article_id").orderBy("ingested_at"))
+    days = rows.withColumn("valid_from", F.date_add(F.to_date("ingested_at"), 1)).withColumn("valid_to", F.to_date(following))
+    current = days.where(published_valid(F.col("published")) & (F.col("valid_to").isNull() | (F.col("valid_from") <= F.col("valid_to"))))
+    return current.select(F.concat_ws("@", "article_id", F.unix_micros("ingested_at").cast("string")).alias("article_id"), "industry",
+                          published_date(F.col("published")).alias("news_date"), "valid_from", "valid_to", "title", "snippet", "body",
+                          code_list(F.col("codes_about")).alias("codes_about"))
+
+
 def quarantined_rows(news: DataFrame) -> DataFrame:
     """Distinct feed rows whose publication time is null or unreadable, with the reason."""
     bad = news.filter(~published_valid(F.col("published")))

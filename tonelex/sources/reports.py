@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 N_OUTPUTS = 3
 
 
-def write_predictions(preds: DataFrame, path: str) -> None:
-    """Save predictions as headerless text rows, one folder per walk (replaced on rerun).
+def write_predictions(preds: DataFrame, path: str, keys: Sequence[str] = ("walk",)) -> None:
+    """Save predictions as headerless text rows, one folder per walk, or per ``keys`` (replaced on rerun).
 
     Row layout: date, ticker, return, label, predicted label, then each
     output rounded to 2 decimals.
     """
     cols = [F.date_format("sample_date", "yyyy-MM-dd").alias("date"), "ticker", F.col("ret").cast("string").alias("ret"),
             F.col("label").cast("string").alias("label"), F.col("predicted_label").cast("string").alias("predicted"),
-            *[F.format_number(F.round(F.col("outputs")[i], 2), 2).alias(f"o{i}") for i in range(N_OUTPUTS)], "walk"]
+            *[F.format_number(F.round(F.col("outputs")[i], 2), 2).alias(f"o{i}") for i in range(N_OUTPUTS)], *keys]
     (preds.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", False)
-     .partitionBy("walk").csv(path))
+     .partitionBy(*keys).csv(path))
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
