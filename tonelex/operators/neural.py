@@ -1,23 +1,21 @@
-"""A small neural classifier per walk, trained on Spark with dropout and early stopping.
-
-Each walk gets its own network: inputs standardised with the walk's
-training means and deviations, one hidden ReLU layer with (inverted)
-dropout, and a softmax over the classes 0, 1 and -1.  Training is
-full-batch gradient descent with Adam, distributed the way MLlib trains
-its linear models: every epoch is one pass over the training table, in
-which each task computes the gradient sums of its rows for every walk
-(``mapInPandas``), and a grouped sum adds them up.  Only the parameters
-(a few thousand numbers per walk) come to the driver, which takes the
-Adam step and broadcasts the new weights for the next pass.  The same
-pass measures each walk's loss on its validation rows; a walk stops when
-that loss has not improved for ``patience`` epochs, and keeps its best
-weights.  The training state is checkpointed to a table every few
-epochs, so a restarted run resumes where it stopped.
+"""A neural network per walk, trained in mini-batches with dropout and early stopping.
+
+A walk's training rows are dealt into parts of bounded size.  In each round every part trains on
+from the same network: a few passes over its own rows in small batches with Adam.  The networks that the
+parts reach are then averaged, weighted by their rows, and the next round starts from the average.  A walk that
+fits into one part is thereby trained as on a single machine, and a larger one by as many tasks as it needs.
+Only networks pass through the driver, never rows.
+
+Inputs are standardised per walk; hidden layers are ReLU, and the output is a softmax over the classes 0, 1 and -1.
+Each round first measures the loss on the validation rows.  A walk stops once that has not improved for ``patience``
+epochs and keeps its best network.  The state of training is saved after every round, so a restarted run resumes there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,262 +24,225 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from .models import CLASS_ORDER, decode_outputs
+from .util import bounded_collect
 
-STATE_SCHEMA = ("walk int, epoch int, bad_epochs int, best_loss double, stopped boolean, "
-                "params array<double>, best array<double>, m array<double>, v array<double>, "
+STATE_SCHEMA = ("walk int, epoch int, bad_epochs int, best_loss double, stopped boolean, state array<double>, best array<double>, "
                 "mean array<double>, scale array<double>")
-GRAD_SCHEMA = "walk int, kind string, pos int, value double"
+# Walks whose networks the driver holds at once.
+MAX_WALKS = 2_000
 
 
 @dataclass(frozen=True)
 class NetParams:
     """Size and training schedule of the per-walk network."""
 
-    hidden: int = 16
-    dropout: float = 0.2
-    learning_rate: float = 0.02
-    l2: float = 1e-4
-    max_epochs: int = 60
-    patience: int = 8
-    checkpoint_every: int = 10
+    layers: tuple[int, ...] = (264, 64, 16)
+    dropout: float = 0.3
+    learning_rate: float = 0.001
+    batch_size: int = 32
+    max_epochs: int = 300
+    patience: int = 50
+    epochs_per_round: int = 10
+    rows_per_part: int = 20_000
     seed: int = 7
 
     def validate(self) -> "NetParams":
-        if self.hidden < 1 or not 0 <= self.dropout < 1 or self.learning_rate <= 0:
-            raise ValueError("hidden must be >= 1, dropout in [0, 1), learning_rate > 0")
-        if self.max_epochs < 1 or self.patience < 1 or self.checkpoint_every < 1:
-            raise ValueError("max_epochs, patience and checkpoint_every must be >= 1")
+        if not self.layers or min(self.layers) < 1 or not 0 <= self.dropout < 1 or self.learning_rate <= 0:
+            raise ValueError("layers must be >= 1, dropout in [0, 1), learning_rate > 0")
+        if min(self.batch_size, self.max_epochs, self.patience, self.epochs_per_round, self.rows_per_part) < 1:
+            raise ValueError("batch_size, max_epochs, patience, epochs_per_round and rows_per_part must be >= 1")
         return self
 
+    def sizes(self, inputs: int) -> list[int]:
+        return [inputs, *self.layers, len(CLASS_ORDER)]
 
-def _shapes(dim: int, hidden: int, classes: int):
-    return [(dim, hidden), (hidden,), (hidden, classes), (classes,)]
 
-
-def _unpack(flat: np.ndarray, dim: int, hidden: int, classes: int):
+def unpack(flat: np.ndarray, sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Weights and offsets of each layer, as views of one flat array."""
     out, at = [], 0
-    for shape in _shapes(dim, hidden, classes):
-        size = int(np.prod(shape))
-        out.append(flat[at:at + size].reshape(shape))
-        at += size
+    for n, m in pairwise(sizes):
+        out.append((flat[at:at + n * m].reshape(n, m), flat[at + n * m:at + n * m + m]))
+        at += n * m + m
     return out
 
 
-def _init(dim: int, hidden: int, classes: int, seed: int) -> np.ndarray:
+def new_network(sizes: list[int], seed: int) -> np.ndarray:
+    """Random weights scaled to the inputs of their layer, and offsets of zero."""
+    rng = np.random.default_rng(seed)
+    return np.concatenate([np.append(rng.normal(0, (2 / n) ** 0.5, n * m), np.zeros(m)) for n, m in pairwise(sizes)])
+
+
+def forward(x: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]], keep: list[np.ndarray] | None = None) -> list[np.ndarray]:
+    """Outputs of every layer, the inputs first and class probabilities last.  ``keep`` scales hidden outputs, 0 dropping them."""
+    values = [x]
+    for i, (w, b) in enumerate(layers[:-1]):
+        hidden = np.maximum(values[-1] @ w + b, 0)
+        values.append(hidden * keep[i] if keep else hidden)
+    scores = values[-1] @ layers[-1][0] + layers[-1][1]
+    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return [*values, powers / powers.sum(axis=1, keepdims=True)]
+
+
+def total_loss(p: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
+    """Weighted cross-entropy of class probabilities, summed over rows."""
+    return float(-(weight * np.log(np.maximum(p[np.arange(len(y)), y], 1e-12))).sum())
+
+
+def gradient(x: np.ndarray, y: np.ndarray, weight: np.ndarray, flat: np.ndarray, sizes: list[int], keep: list[np.ndarray] | None = None) -> np.ndarray:
+    """Gradient of ``total_loss`` with respect to the network."""
+    layers = unpack(flat, sizes)
+    values = forward(x, layers, keep)
+    error = values[-1].copy()
+    error[np.arange(len(y)), y] -= 1
+    error *= weight[:, None]
+    parts = []
+    for i in range(len(layers) - 1, -1, -1):
+        parts[:0] = [(values[i].T @ error).ravel(), error.sum(axis=0)]
+        if i:
+            error = (error @ layers[i][0].T) * (values[i] > 0)
+            if keep:
+                error *= keep[i - 1]
+    return np.concatenate(parts)
+
+
+def train_part(x: np.ndarray, y: np.ndarray, weight: np.ndarray, state: np.ndarray, sizes: list[int], net: NetParams, epochs: int, first: int, seed: list[int]) -> np.ndarray:
+    """Train on from ``state`` (the network, then both moments of Adam) for some epochs, ``first`` being those before."""
+    network, mean, square = np.split(state.astype(np.float32), 3)
     rng = np.random.default_rng(seed)
-    w1 = rng.normal(0, np.sqrt(2.0 / dim), (dim, hidden))
-    w2 = rng.normal(0, np.sqrt(1.0 / hidden), (hidden, classes))
-    return np.concatenate([w1.ravel(), np.zeros(hidden), w2.ravel(), np.zeros(classes)])
-
-
-def _forward(x, params, dim, hidden, classes, keep=None):
-    w1, b1, w2, b2 = _unpack(params, dim, hidden, classes)
-    z1 = x @ w1 + b1
-    h = np.maximum(z1, 0.0)
-    if keep is not None:
-        h = h * keep
-    logits = h @ w2 + b2
-    logits = logits - logits.max(axis=1, keepdims=True)
-    p = np.exp(logits)
-    p /= p.sum(axis=1, keepdims=True)
-    return z1, h, p
-
-
-def _gradient(x, y, weight, params, dim, hidden, classes, keep):
-    """Sums over rows of the weighted cross-entropy and of its gradient."""
-    w1, b1, w2, b2 = _unpack(params, dim, hidden, classes)
-    z1, h, p = _forward(x, params, dim, hidden, classes, keep)
-    n = len(y)
-    loss = -np.sum(weight * np.log(np.clip(p[np.arange(n), y], 1e-12, None)))
-    d_logits = p.copy()
-    d_logits[np.arange(n), y] -= 1.0
-    d_logits *= weight[:, None]
-    g_w2 = h.T @ d_logits
-    g_b2 = d_logits.sum(axis=0)
-    d_h = d_logits @ w2.T
-    if keep is not None:
-        d_h = d_h * keep
-    d_z1 = d_h * (z1 > 0)
-    g_w1 = x.T @ d_z1
-    g_b1 = d_z1.sum(axis=0)
-    return loss, np.concatenate([g_w1.ravel(), g_b1, g_w2.ravel(), g_b2])
-
-
-def _epoch_pass(shared, dim: int, net: NetParams, epoch: int):
-    """The per-partition function of one epoch: gradient sums and validation loss per walk."""
-    classes = len(CLASS_ORDER)
-    keep_p = 1.0 - net.dropout
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        states = shared.value
-        part = TaskContext.get().partitionId() if TaskContext.get() else 0
-        rng = np.random.default_rng([net.seed, epoch, part])
-        sums: dict[int, list] = {}
-        for pdf in batches:
-            for walk, rows in pdf.groupby("walk"):
-                st = states.get(int(walk))
-                if st is None or st["stopped"]:
+    step = first * -(-len(y) // net.batch_size)
+    for _ in range(epochs):
+        order = rng.permutation(len(y))
+        for at in range(0, len(y), net.batch_size):
+            rows = order[at:at + net.batch_size]
+            keep = ([(rng.random((len(rows), n), np.float32) >= net.dropout).astype(np.float32) / (1 - net.dropout) for n in net.layers]
+                    if net.dropout else None)
+            slope = gradient(x[rows], y[rows], weight[rows], network, sizes, keep) / len(rows)
+            step += 1
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope * slope - square)
+            network -= net.learning_rate / (1 - 0.9 ** step) * mean / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-7)
+    return np.concatenate([network, mean, square])
+
+
+def deal_rows(train: DataFrame, rows_per_part: int) -> DataFrame:
+    """One row per part of a walk with its training rows as packed arrays; checkpointed, as every round reads it."""
+    work_dir(train.sparkSession)
+    classes = F.array_position(F.array(*map(F.lit, CLASS_ORDER)), F.col("label")) - 1
+    rows = train.where("label is not null").select(F.col("walk").cast("int"), "features", classes.cast("int").alias("y"), F.col("weight").cast("double"), "is_validation")
+    parts = rows.groupBy("walk").agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        columns = {"x": np.stack(rows["features"]).astype("f4"), "y": rows["y"].astype("i4"), "weight": rows["weight"].astype("f4"), "held": rows["is_validation"].astype("i1")}
+        return pd.DataFrame([{"walk": rows["walk"].iloc[0], "part": rows["part"].iloc[0], **{k: np.asarray(v).tobytes() for k, v in columns.items()}}])
+
+    dealt = rows.join(F.broadcast(parts), "walk").withColumn("part", F.pmod(F.xxhash64("features", "y"), "parts").cast("int")).drop("parts")
+    packed = dealt.groupBy("walk", "part").applyInPandas(pack, "walk int, part int, x binary, y binary, weight binary, held binary")
+    return packed.checkpoint()
+
+
+def run_round(packed: DataFrame, states: dict[int, dict], net: NetParams, epoch: int, epochs: int) -> list:
+    """Per walk that still trains: the validation loss of the network it had, and the average of what its parts trained on to."""
+    spark = packed.sparkSession
+    shared = spark.sparkContext.broadcast({w: {k: s[k] for k in ("state", "mean", "scale")} for w, s in states.items() if not s["stopped"]})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples():
+                if (s := shared.value.get(r.walk)) is None:
                     continue
-                x = (np.stack(rows["features"].to_numpy()) - st["mean"]) / st["scale"]
-                y = rows["class_index"].to_numpy().astype(int)
-                wt = rows["weight"].to_numpy().astype(float)
-                val = rows["is_validation"].to_numpy().astype(bool)
-                acc = sums.setdefault(int(walk), [0.0, 0.0, 0.0, 0.0, np.zeros_like(st["params"])])
-                if (~val).any():
-                    keep = (rng.random((int((~val).sum()), net.hidden)) < keep_p) / keep_p if net.dropout else None
-                    loss, grad = _gradient(x[~val], y[~val], wt[~val], st["params"], dim, net.hidden, classes, keep)
-                    acc[0] += loss
-                    acc[1] += wt[~val].sum()
-                    acc[4] += grad
-                if val.any():
-                    _, _, p = _forward(x[val], st["params"], dim, net.hidden, classes)
-                    yv = y[val]
-                    acc[2] += -np.sum(wt[val] * np.log(np.clip(p[np.arange(len(yv)), yv], 1e-12, None)))
-                    acc[3] += wt[val].sum()
-        rows = []
-        for walk, (loss, n, vloss, vn, grad) in sums.items():
-            rows.append((walk, "stat", 0, loss))
-            rows.append((walk, "stat", 1, n))
-            rows.append((walk, "stat", 2, vloss))
-            rows.append((walk, "stat", 3, vn))
-            rows.extend((walk, "grad", i, float(g)) for i, g in enumerate(grad))
-        yield pd.DataFrame(rows, columns=["walk", "kind", "pos", "value"])
-
-    return run
+                y, weight, held = np.frombuffer(r.y, "i4"), np.frombuffer(r.weight, "f4"), np.frombuffer(r.held, "i1") > 0
+                x = ((np.frombuffer(r.x, "f4").reshape(len(y), -1) - s["mean"]) / s["scale"]).astype("f4")
+                sizes = net.sizes(x.shape[1])
+                network = s["state"][:len(s["state"]) // 3]
+                checked = held if held.any() else ~held
+                loss = total_loss(forward(x[checked], unpack(network, sizes))[-1], y[checked], weight[checked])
+                state = train_part(x[~held], y[~held], weight[~held], s["state"], sizes, net, epochs, epoch, [net.seed, epoch, r.walk, r.part])
+                yield pd.DataFrame([{"walk": r.walk, "loss": loss, "checked": float(weight[checked].sum()), "rows": float((~held).sum()), "state": state.astype(float)}])
+
+    trained = packed.repartition(spark.sparkContext.defaultParallelism).mapInPandas(run, "walk int, loss double, checked double, rows double, state array<double>")
+    found = (trained.groupBy("walk").agg(F.sum("loss").alias("loss"), F.sum("checked").alias("checked"),
+                                         vector_to_array(Summarizer.mean(array_to_vector("state"), F.col("rows") + 1e-9)).alias("state")).collect())
+    shared.unpersist()
+    return found
 
 
 def _standardisation(train: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    stats = (train.filter(~F.col("is_validation")).groupBy("walk")
+    stats = (train.filter(~F.col("is_validation") & F.col("label").isNotNull()).groupBy("walk")
              .agg(Summarizer.metrics("mean", "std").summary(array_to_vector("features")).alias("s"))
              .select("walk", vector_to_array("s.mean").alias("mean"), vector_to_array("s.std").alias("std")))
-    out = {}
-    for r in stats.collect():
-        std = np.asarray(r["std"], dtype=float)
-        out[int(r["walk"])] = (np.asarray(r["mean"], dtype=float), np.where(std > 1e-9, std, 1.0))
-    return out
+    return {r.walk: (np.array(r["mean"]), np.where(np.array(r["std"]) > 1e-9, r["std"], 1.0)) for r in bounded_collect(stats, MAX_WALKS)}
 
 
-def _load_state(spark: SparkSession, path: str | None) -> dict | None:
+def _load_state(spark: SparkSession, path: str | None) -> dict[int, dict]:
     if not path:
-        return None
+        return {}
     try:
         rows = spark.read.schema(STATE_SCHEMA).parquet(path).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        return None
-    if not rows:
-        return None
-    return {int(r["walk"]): {"epoch": r["epoch"], "bad": r["bad_epochs"], "best_loss": r["best_loss"],
-                             "stopped": r["stopped"], "params": np.asarray(r["params"]),
-                             "best": np.asarray(r["best"]), "m": np.asarray(r["m"]), "v": np.asarray(r["v"]),
-                             "mean": np.asarray(r["mean"]), "scale": np.asarray(r["scale"])}
-            for r in rows}
+        return {}
+    latest = max((r.epoch for r in rows), default=0)
+    return {r.walk: {k: np.array(v) if isinstance(v, list) else v for k, v in r.asDict().items()} for r in rows if r.epoch == latest}
 
 
-def _save_state(spark: SparkSession, path: str | None, states: dict, epoch: int) -> None:
-    if not path:
-        return
-    rows = [(w, epoch, s["bad"], float(s["best_loss"]), bool(s["stopped"]), s["params"].tolist(),
-             s["best"].tolist(), s["m"].tolist(), s["v"].tolist(), s["mean"].tolist(), s["scale"].tolist())
-            for w, s in states.items()]
-    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+def _save_state(spark: SparkSession, path: str | None, states: dict[int, dict]) -> None:
+    """Add the state to those saved; readers take the latest epoch, so a write that breaks off does no harm."""
+    if path:
+        names = [part.split()[0] for part in STATE_SCHEMA.split(", ")]
+        rows = [tuple(v.tolist() if isinstance(v := s[n], np.ndarray) else v for n in names) for s in states.values()]
+        spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
-def fit_networks(train: DataFrame, net: NetParams | None = None, checkpoint: str | None = None
-                 ) -> dict[int, dict]:
-    """Train one network per walk; returns each walk's best parameters and scaling.
+def fit_networks(train: DataFrame, net: NetParams | None = None, checkpoint: str | None = None) -> dict[int, dict]:
+    """Train one network per walk; returns each walk's best network and the scale of its inputs.
 
-    ``train`` has walk, features (arrays of one length), label (0, 1 or
-    -1), weight and is_validation.  Rows with a null label are ignored.
-    ``checkpoint`` is a folder for the training state (resumed if present).
+    ``train`` has walk, features (arrays of one length), label (0, 1 or -1), weight and is_validation.  Rows with a
+    null label are ignored.  ``checkpoint`` is a folder for the state of training (resumed if present).
     """
     net = (net or NetParams()).validate()
     spark = train.sparkSession
-    classes = len(CLASS_ORDER)
-    class_index = F.when(F.col("label") == 0, 0).when(F.col("label") == 1, 1).when(F.col("label") == -1, 2)
-    rows = (train.filter(F.col("label").isNotNull())
-            .select(F.col("walk").cast("int").alias("walk"), "features", class_index.alias("class_index"),
-                    F.col("weight").cast("double").alias("weight"), "is_validation"))
     states = _load_state(spark, checkpoint)
-    if states is None:
-        states = {}
-        for walk, (mean, scale) in _standardisation(rows).items():
-            params = _init(mean.size, net.hidden, classes, net.seed + walk)
-            states[walk] = {"epoch": 0, "bad": 0, "best_loss": float("inf"), "stopped": False, "params": params,
-                            "best": params.copy(), "m": np.zeros_like(params), "v": np.zeros_like(params),
-                            "mean": mean, "scale": scale}
-    start = min((s["epoch"] for s in states.values()), default=net.max_epochs)
-    dim = next(iter(states.values()))["mean"].size if states else 0
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    for epoch in range(start, net.max_epochs):
-        if all(s["stopped"] for s in states.values()):
-            break
-        shared = spark.sparkContext.broadcast(
-            {w: {k: s[k] for k in ("params", "mean", "scale", "stopped")} for w, s in states.items()})
-        sums = (rows.mapInPandas(_epoch_pass(shared, dim, net, epoch), GRAD_SCHEMA)
-                .groupBy("walk", "kind", "pos").agg(F.sum("value").alias("value")).collect())
-        shared.unpersist()
-        per_walk: dict[int, dict] = {}
-        for r in sums:
-            d = per_walk.setdefault(int(r["walk"]), {"stat": {}, "grad": {}})
-            d[r["kind"]][int(r["pos"])] = r["value"]
-        for walk, d in per_walk.items():
-            s = states[walk]
-            n = max(d["stat"].get(1, 0.0), 1e-12)
-            grad = np.array([d["grad"].get(i, 0.0) for i in range(len(s["params"]))]) / n
-            grad = grad + net.l2 * s["params"]
-            vn = d["stat"].get(3, 0.0)
-            val_loss = d["stat"].get(2, 0.0) / vn if vn > 0 else d["stat"].get(0, 0.0) / n
-            if val_loss < s["best_loss"] - 1e-9:
-                s["best_loss"], s["best"], s["bad"] = val_loss, s["params"].copy(), 0
+    if not states:
+        for walk, (mean, scale) in _standardisation(train).items():
+            network = new_network(net.sizes(len(mean)), net.seed + walk)
+            states[walk] = {"walk": walk, "epoch": 0, "bad_epochs": 0, "best_loss": float("inf"), "stopped": False, "best": network,
+                            "state": np.concatenate([network, np.zeros(2 * len(network))]), "mean": mean, "scale": scale}
+    if any(not s["stopped"] for s in states.values()):
+        packed = deal_rows(train, net.rows_per_part)
+    while any(not s["stopped"] for s in states.values()):
+        epoch = max(s["epoch"] for s in states.values())
+        epochs = min(net.epochs_per_round, net.max_epochs - epoch)
+        for r in run_round(packed, states, net, epoch, epochs):
+            s = states[r.walk]
+            loss = r.loss / max(r.checked, 1e-12)
+            if loss < s["best_loss"] - 1e-9:
+                s |= {"best_loss": loss, "best": s["state"][:len(s["best"])], "bad_epochs": 0}
             else:
-                s["bad"] += 1
-                if s["bad"] >= net.patience:
-                    s["stopped"] = True
-                    continue
-            t = epoch + 1
-            s["m"] = b1 * s["m"] + (1 - b1) * grad
-            s["v"] = b2 * s["v"] + (1 - b2) * grad * grad
-            m_hat = s["m"] / (1 - b1 ** t)
-            v_hat = s["v"] / (1 - b2 ** t)
-            s["params"] = s["params"] - net.learning_rate * m_hat / (np.sqrt(v_hat) + eps)
+                s["bad_epochs"] += epochs
+            s |= {"state": np.array(r.state), "stopped": s["bad_epochs"] >= net.patience or not epochs}
         for s in states.values():
-            s["epoch"] = epoch + 1
-        if (epoch + 1) % net.checkpoint_every == 0:
-            _save_state(spark, checkpoint, states, epoch + 1)
-    _save_state(spark, checkpoint, states, max((s["epoch"] for s in states.values()), default=0))
-    return {w: {"params": s["best"], "mean": s["mean"], "scale": s["scale"]} for w, s in states.items()}
+            s["epoch"] = epoch + max(epochs, 1)
+        _save_state(spark, checkpoint, states)
+    return {walk: {k: s[k] for k in ("best", "mean", "scale")} for walk, s in states.items()}
 
 
 def predict_networks(test: DataFrame, models: dict[int, dict], net: NetParams | None = None) -> DataFrame:
     """Adds ``outputs`` (probabilities of classes 0, 1, -1) and ``predicted_label``.
 
-    Test rows of a walk without a model get no prediction.
+    Test rows of a walk without a network get no prediction.
     """
     net = (net or NetParams()).validate()
-    spark = test.sparkSession
-    classes = len(CLASS_ORDER)
-    shared = spark.sparkContext.broadcast(models)
-    cols = test.columns
-    schema = test.select(*cols, F.lit(None).cast("array<double>").alias("outputs")).schema
-
-    def run(batches):
-        ms = shared.value
-        for pdf in batches:
-            outs = [None] * len(pdf)
-            for walk, idx in pdf.groupby("walk").groups.items():
-                m = ms.get(int(walk))
-                if m is None:
-                    continue
-                x = (np.stack(pdf.loc[idx, "features"].to_numpy()) - m["mean"]) / m["scale"]
-                _, _, p = _forward(x, m["params"], m["mean"].size, net.hidden, classes)
-                for row, probs in zip(idx, p):
-                    outs[pdf.index.get_loc(row)] = probs.tolist()
-            pdf = pdf.assign(outputs=outs)
-            yield pdf[pdf["outputs"].notna()]
+    shared = test.sparkSession.sparkContext.broadcast(models)
+    schema = test.select("*", F.lit(None).cast("array<double>").alias("outputs")).schema
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for walk, rows in batch.groupby("walk"):
+                if model := shared.value.get(int(walk)):
+                    x = (np.stack(rows["features"]) - model["mean"]) / model["scale"]
+                    yield rows.assign(outputs=list(forward(x, unpack(model["best"], net.sizes(x.shape[1])))[-1]))
 
     return test.mapInPandas(run, schema).withColumn("predicted_label", decode_outputs(F.col("outputs")))
