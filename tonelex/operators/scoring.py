@@ -69,11 +69,11 @@ def tfidf_weights(windowed_terms: DataFrame, kept: DataFrame, keys: list[str]) -
     return joined.withColumn("_v", v).withColumn("x", F.col("_v") / norm).drop("_v")
 
 
-def weight_column(mode: str) -> Column:
-    """Weight of a mention and term under one of the five modes, from x and r."""
+def weight_column(mode: str, ret: Column | None = None) -> Column:
+    """Weight of a mention and term under one of the five modes, from x and r, or ``ret`` in its place."""
     if mode not in WEIGHT_MODES:
         raise ValueError(f"unknown weighting mode {mode!r}; use one of {WEIGHT_MODES}")
-    r, x = F.col("r"), F.col("x")
+    r, x = F.col("r") if ret is None else ret, F.col("x")
     return {
         "only_tfidf": x,
         "only_delta": r,
