@@ -67,6 +67,9 @@ def by_partition_folders(df: DataFrame, *cols: str) -> DataFrame:
     ``spark.sql.shuffle.partitions``): adaptive execution would otherwise
     merge the small shuffle partitions of a table with many small folders
     (one per day) into a few tasks that then create every folder in turn.
+    Rows are dealt by a hash of the columns: rows that a window has already
+    grouped by the columns themselves would not be shuffled again, and their
+    earlier shuffle has no fixed count.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    return df.repartition(n, F.xxhash64(*cols))
