@@ -89,11 +89,11 @@ def _return_samples(plan: WalkForwardPlan) -> DataFrame:
 
 
 def walk_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive and negative lexicon of each walk's training period (tfidf_x_delta, 80th percentile)."""
+    """Positive and negative lexicon of each walk's training period (tfidf_x_delta, 80th percentile).
+
+    Fewer folds than a training period has are an error; exactly as many give no walks and no rows.
+    """
     plan = walk_plan(spark, data_dir)
-    if plan.walks.isEmpty():
-        p = plan.params
-        raise ValueError(f"no walk has a training period: more than {p.n_training} folds of {p.split_size} dates are needed")
     lexicon = plan.walk_lexicons()
     ctx = Context(spark, data_dir)
     out = ctx.out("walk_lexicons", fresh=True)
