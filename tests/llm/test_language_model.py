@@ -70,3 +70,16 @@ def test_empty_corpus(spark):
     assert model.score(empty).count() == 0
     row = model.score(spark.createDataFrame([("a b",)], "text string")).first()
     assert row.n_tokens == 3 and row.score == 0
+
+
+def test_counts_do_not_wrap_round(spark, tmp_path):
+    """Two tasks that each saw a pair almost as often as 32 bits can count."""
+    import numpy as np
+
+    from tonelex.llm.hash_tables import BLOCK, build_table
+
+    block = [(0, np.array([5, 9], "u8").tobytes(), np.array([4_000_000_000, 1], "u4").tobytes())] * 2
+    for stored, value in ((None, 2 ** 32 - 1), ("float32", 8e9)):
+        table, summary = build_table(spark.createDataFrame(block, BLOCK), f"{tmp_path}/{stored}", 1, "uint32", stored=stored)
+        assert summary.first()[0] == 2
+        assert table.lookup(np.array([5, 9, 7], "u8"))[:, 0].tolist() == [value, 2, 0]

@@ -109,30 +109,36 @@ class HashTable:
 
 def build_table(blocks: DataFrame, folder: str, shards: int, dtype: str, width: int = 1,
                 finish: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, dict]] | None = None,
-                summary: str = "entries long") -> tuple[HashTable, DataFrame]:
+                summary: str = "entries long", stored: str | None = None) -> tuple[HashTable, DataFrame]:
     """Merge packed blocks into a table under ``folder`` and return it with one summary row per shard.
 
+    ``dtype`` is that of the blocks; counts are added up as 64-bit numbers, so no sum wraps round.  ``stored`` is the
+    type of the table's values, if another: float32 holds counts up to 16,777,216 exactly and any larger one to seven digits.
+
     ``finish`` may change or filter a shard's summed rows before they are
     written, and adds the values of ``summary``.  Every shard gets files, so a
     lookup never meets a missing one.  Evaluating the summary runs the build.
     """
-    names = [part.split()[0] for part in summary.split(",")]
+    names, kept_as = [part.split()[0] for part in summary.split(",")], stored or dtype
 
     def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.frombuffer(b"".join(rows["hashes"]), "uint64")
         amounts = np.frombuffer(b"".join(rows["amounts"]), dtype).reshape(-1, width)
+        amounts = amounts.astype("uint64") if amounts.dtype.kind == "u" else amounts
         del rows
         hashes, amounts = sum_by_hash(hashes, amounts)
         extra = {}
         if finish:
             hashes, amounts, extra = finish(hashes, amounts)
         write_array(f"{folder}/{key[0]}.keys", hashes)
-        write_array(f"{folder}/{key[0]}.values", amounts.astype(dtype))
+        if np.dtype(kept_as).kind == "u":
+            amounts = np.minimum(amounts, np.iinfo(kept_as).max)
+        write_array(f"{folder}/{key[0]}.values", amounts.astype(kept_as))
         return pd.DataFrame([{"entries": len(hashes), **extra}])[names]
 
     spark = blocks.sparkSession
     empty = spark.range(shards).selectExpr("int(id) shard", "binary('') hashes", "binary('') amounts")
-    return (HashTable(folder, shards, dtype, width),
+    return (HashTable(folder, shards, kept_as, width),
             blocks.unionByName(empty).groupBy("shard").applyInPandas(merge, summary))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonelex.llm.hash_tables import BLOCK, HashTable, build_table, in_chunks, shard_count, sum_by_hash
+from tonelex.llm.memory import freeing
 from tonelex.llm.words import find_words, hash_words, join_hashes, split_batches
 from tonelex.session import job_dir
 
@@ -104,7 +105,7 @@ class LanguageModel:
                           pa.array(np.add.reduceat(scores, first))]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *values], names=schema.names)
 
-        return docs.select(*kept, text).mapInArrow(run, schema)
+        return docs.select(*kept, text).mapInArrow(freeing(run), schema)
 
 
 def _kinds(values: np.ndarray) -> dict[str, float]:
@@ -123,9 +124,9 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
         return in_chunks(split_batches(batches, 0), pairs, shards)
 
     table, summary = build_table(
-        texts.mapInArrow(count_pairs, BLOCK), f"{folder}/pairs", shards, "uint32",
+        texts.mapInArrow(freeing(count_pairs), BLOCK), f"{folder}/pairs", shards, "uint32",
         finish=lambda hashes, counts: (hashes, counts, _kinds(counts[:, 0])),
-        summary="n1 double, n2 double, n3 double, n4 double")
+        summary="n1 double, n2 double, n3 double, n4 double", stored="float32")
     pair_discounts = discounts(np.array(summary.groupBy().sum().first(), float))
 
     def describe_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +146,7 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
                                 "kinds": float(np.rint(own[:, 2]).sum()), **_kinds(own[:, 2])}
 
     words, summary = build_table(
-        texts.mapInArrow(describe_words, BLOCK), f"{folder}/words", shards, "float64", 3, finish=totals,
+        texts.mapInArrow(freeing(describe_words), BLOCK), f"{folder}/words", shards, "float64", 3, finish=totals,
         summary="tokens double, words double, kinds double, n1 double, n2 double, n3 double, n4 double")
     n_tokens, n_words, n_kinds, *kinds = map(float, summary.groupBy().sum().first())
     word_discounts = discounts(np.array(kinds))
