@@ -9,9 +9,10 @@ Two plans compute scores:
 * the *mention plan* keeps one row per window, mention and term, which the
   tf-idf modes need for their per-mention normalisation;
 * the *pre-aggregated plan* (modes without tf-idf) first reduces rows to
-  ``(term, news_date, return_date)``, drops terms too rare for any window,
-  and only then copies rows to windows.  Document frequency, the sum of
-  returns and the non-zero count all add up across days, so both plans give
+  ``(term, news_date, return_date)`` and drops terms too rare for any window.
+  Document frequency, the sum of returns and the non-zero count all add up
+  across days, so a term's totals are carried from day to day: news is added
+  when it enters the window and taken off when it leaves.  Both plans give
   the same scores; the second moves far fewer rows.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..params import TFIDF_MODES, WEIGHT_MODES, is_count
-from .windows import window_days
+from .windows import assign_windows, running_sums, window_span
 
 # Scores are rounded to this many decimals so that equal scores reached by
 # different summation orders stay equal at the percentile bounds.
@@ -155,27 +156,50 @@ def preaggregate(mention_returns_terms: DataFrame, mode: str, min_df=None, group
 
 
 def preaggregated_window_stats(pre: DataFrame, first, last, look_back: int, include_cutoff: bool = True,
-                               days: DataFrame | None = None, half_life: float | None = None,
-                               group: list[str] | None = None, valid: Sequence[str] = ()) -> DataFrame:
-    """Copy pre-aggregated groups to their days and add them up.
-
-    Columns: group keys, lexicon_date, term, df, wsum, nz.  With ``half_life`` each
-    return is multiplied by 0.5 ** (age / half_life), age being the whole
-    days from the news date to the lexicon day.
+                               days: DataFrame | None = None, group: list[str] | None = None, valid: Sequence[str] = (),
+                               min_df=None) -> DataFrame:
+    """Window totals of pre-aggregated groups, without copying them to their days.
+
+    A group counts in ``df`` from the day it enters the window, and in ``wsum`` and ``nz``
+    once its return is known too; on the day it leaves, all is taken off again.
+    Only then is there a row per term and day, and with an integer ``min_df`` only for
+    terms that reach it.  Sums are exact decimals, so they don't depend on the days
+    before.  Columns: group keys, lexicon_date, term, df, wsum, nz.
+    """
+    keys, sums = [*(group or []), "term"], ["df", "wsum", "nz"]
+    start, end = window_span(F.col("news_date"), first, last, look_back, valid)
+    known = F.greatest("start", F.col("return_date") if include_cutoff else F.date_add("return_date", 1))
+    rows = (pre.select(*keys, "return_date", "cnt", F.col("wsum").cast("decimal(38,15)").alias("wsum"), "nz", start.alias("start"), end.alias("end"))
+            .where("start <= end").withColumn("known", F.when(F.col("return_date").isNotNull() & (known <= F.col("end")), known)))
+
+    def change(day: Column, cnt: Column, wsum: Column, nz: Column) -> Column:
+        return F.struct(day.alias("day"), cnt.alias("df"), wsum.cast("decimal(38,15)").alias("wsum"), nz.cast("long").alias("nz"))
+
+    counted, zero = F.col("known").isNotNull(), F.lit(0)
+    changes = F.array(change(F.col("start"), F.col("cnt"), zero, zero),
+                      change(F.col("known"), zero.cast("long"), F.col("wsum"), F.col("nz")),
+                      change(F.date_add("end", 1), -F.col("cnt"), F.when(counted, -F.col("wsum")).otherwise(zero),
+                             F.when(counted, -F.col("nz")).otherwise(zero)))
+    totals = running_sums(rows.select(*keys, F.inline(changes)).where("day is not null"), keys, sums)
+    least = max(min_df, 1) if min_df is not None and is_count(min_df) else 1
+    out = (totals.where(F.col("df") >= least)
+           .select(*keys, F.explode(F.sequence("since", "until")).alias("lexicon_date"), "df", F.col("wsum").cast("double").alias("wsum"), "nz"))
+    return out if days is None else out.join(F.broadcast(days.select("lexicon_date").distinct()), "lexicon_date", "left_semi")
+
+
+def discounted_window_stats(pre: DataFrame, first, last, look_back: int, half_life: float, include_cutoff: bool = True,
+                            days: DataFrame | None = None) -> DataFrame:
+    """``preaggregated_window_stats`` with each return multiplied by 0.5 ** (age / half_life).
+
+    Age is the whole days from the news date to the lexicon day.  It differs on each
+    day, so groups are copied to their days here.
     """
-    lo = F.date_sub(F.lit(first).cast("date"), look_back)
-    hi = F.date_sub(F.lit(last).cast("date"), 1)
-    rows = (pre.filter(F.col("news_date").between(lo, hi))
-            .withColumn("lexicon_date", F.explode(window_days(F.col("news_date"), first, last, look_back, valid))))
-    if days is not None:
-        rows = rows.join(F.broadcast(days.select("lexicon_date").distinct()), "lexicon_date", "left_semi")
+    rows = assign_windows(pre, first, last, look_back, days=days)
     cutoff = F.col("lexicon_date")
     known = (F.col("return_date") <= cutoff) if include_cutoff else (F.col("return_date") < cutoff)
     known = F.col("return_date").isNotNull() & known
-    wsum = F.col("wsum")
-    if half_life is not None:
-        wsum = wsum * F.pow(F.lit(0.5), F.datediff(cutoff, F.col("news_date")) / F.lit(float(half_life)))
-    return rows.groupBy(*(group or []), "lexicon_date", "term").agg(
+    wsum = F.col("wsum") * F.pow(F.lit(0.5), F.datediff(cutoff, F.col("news_date")) / F.lit(float(half_life)))
+    return rows.groupBy("lexicon_date", "term").agg(
         F.sum("cnt").alias("df"),
         F.sum(F.when(known, wsum)).alias("wsum"),
         F.sum(F.when(known, F.col("nz")).otherwise(F.lit(0))).alias("nz"))

@@ -1,32 +1,52 @@
 """Daily look-back windows.
 
 The window of day ``D`` holds the rows dated ``D - look_back <= d < D``,
-weekends included.  Catalyst has no range join, so each row is copied to
-the days whose window contains it: ``sequence(d + 1, d + look_back)``,
-clipped to the requested days.  The fan-out is fixed by ``look_back``.
+weekends included.  Catalyst has no range join, so a row that must stay a row
+of its own is copied to the days whose window contains it: ``sequence(d + 1,
+d + look_back)``, clipped to the requested days.  Where only sums are wanted,
+``running_sums`` adds a row on the day it enters the window and takes it off
+on the day it leaves, so nothing is copied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..params import is_count
 from .util import day_range
 
 
-def window_days(date_col: Column, first, last, look_back: int, valid: Sequence[str] = ()) -> Column:
-    """Days ``D`` in ``[first, last]`` whose window contains ``date_col``.
+def window_span(date_col: Column, first, last, look_back: int, valid: Sequence[str] = ()) -> tuple[Column, Column]:
+    """First and last day ``D`` in ``[first, last]`` whose window contains ``date_col``; the first is later if none does.
 
     ``valid`` may name two columns with the first and last day on which the row counts (null: no limit).
     """
-    start = F.greatest(F.date_add(date_col, 1), F.lit(first).cast("date"), *valid[:1])
-    end = F.least(F.date_add(date_col, look_back), F.lit(last).cast("date"), *valid[1:])
+    return (F.greatest(F.date_add(date_col, 1), F.lit(first).cast("date"), *valid[:1]),
+            F.least(F.date_add(date_col, look_back), F.lit(last).cast("date"), *valid[1:]))
+
+
+def window_days(date_col: Column, first, last, look_back: int, valid: Sequence[str] = ()) -> Column:
+    """All days of ``window_span`` as an array."""
+    start, end = window_span(date_col, first, last, look_back, valid)
     return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
 
 
+def running_sums(changes: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """Totals of ``sums`` over time: one row per key and stretch of days without a change, with ``since`` and ``until``.
+
+    ``changes`` holds what is added (or, if negative, taken off) from ``day`` on.
+    Use whole numbers or decimals: doubles would not return to zero.  After a key's
+    last change ``until`` is null.
+    """
+    by_day = changes.groupBy(*keys, "day").agg(*[F.sum(c).alias(c) for c in sums])
+    order = Window.partitionBy(*keys).orderBy("day")
+    return by_day.select(*keys, F.col("day").alias("since"), F.date_sub(F.lead("day").over(order), 1).alias("until"),
+                         *[F.sum(c).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in sums])
+
+
 def assign_windows(df: DataFrame, first, last, look_back: int, date_col: str = "news_date",
                    days: DataFrame | None = None, valid: Sequence[str] = ()) -> DataFrame:
     """Copy each row to every day of ``[first, last]`` whose window holds it.

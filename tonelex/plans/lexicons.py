@@ -1,9 +1,9 @@
 """Daily lexicons: for each day, the terms whose mentions in the past
 ``look_back`` days preceded the largest price rises and falls.
 
-All days are one logical plan: rows are copied to the days whose window
-holds them and every statistic is grouped by ``lexicon_date``.  Data moves
-between nodes only at the shuffles of those groupings.
+All days are one logical plan.  Sums per term are carried from day to day as
+news enters and leaves the window; the tf-idf modes, which need a norm per
+mention and window, copy rows to the days whose window holds them.
 """
 
 from __future__ import annotations
@@ -139,12 +139,13 @@ class DailyLexiconPlan:
                 .select(*KEYS, "article_id", "mention_pos", "term", F.col("x").alias("weight")))
 
     # --- scores ---------------------------------------------------------------------
-    def _preaggregated_stats(self, mode: str, half_life: float | None = None) -> DataFrame:
+    def _preaggregated(self, mode: str) -> DataFrame:
+        return sc.preaggregate(self.mention_terms.select("term", "news_date", "return_date", "ret"), mode, self.params.min_df)
+
+    def _preaggregated_stats(self, mode: str) -> DataFrame:
         p = self.params
-        rows = self.mention_terms.select("term", "news_date", "return_date", "ret")
-        pre = sc.preaggregate(rows, mode, p.min_df)
-        return sc.preaggregated_window_stats(pre, self.first, self.last, p.look_back, p.include_cutoff_day,
-                                             self.days, half_life)
+        return sc.preaggregated_window_stats(self._preaggregated(mode), self.first, self.last, p.look_back,
+                                             p.include_cutoff_day, self.days, min_df=p.min_df)
 
     def scores(self, mode: str | None = None, preaggregated: bool = True) -> DataFrame:
         """lexicon_date, term, score, nonzero under ``mode``."""
@@ -157,7 +158,9 @@ class DailyLexiconPlan:
         """only_delta scores with each return halved per ``half_life`` days of age."""
         if half_life <= 0:
             raise ValueError("half_life must be > 0")
-        stats = self._preaggregated_stats("only_delta", half_life)
+        p = self.params
+        stats = sc.discounted_window_stats(self._preaggregated("only_delta"), self.first, self.last, p.look_back, half_life,
+                                           p.include_cutoff_day, self.days)
         return sc.preaggregated_scores(stats, self.sizes).select(*KEYS, "term", "score")
 
     @cached_property
@@ -241,6 +244,6 @@ def industry_lexicons(spark: SparkSession, articles: DataFrame, article_index: D
     rows = mn.mention_terms(mention_returns, terms).select("industry", "term", "news_date", "return_date", "ret", *valid)
     pre = sc.preaggregate(rows, params.mode, params.min_df, group=["industry"], valid=valid)
     stats = sc.preaggregated_window_stats(pre, first, last, params.look_back, params.include_cutoff_day,
-                                          group=["industry"], valid=valid)
+                                          group=["industry"], valid=valid, min_df=params.min_df)
     scores = sc.preaggregated_scores(stats, sizes, keys)
     return sc.lexicon_by_bands(scores, keys, params.positive_band, params.negative_band)
