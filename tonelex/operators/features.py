@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.porter import stem_tokens
+from .large_clusters import cluster_across_tasks
 from .util import checked_broadcast
 
 EMBEDDING_MODES = ("classic_we", "sentiment_we", "specialized_we", "live_specialized_we")
@@ -21,6 +22,8 @@ MODE_MODEL = {"classic_we": "classic", "sentiment_we": "sentiment", "specialized
 CLUSTER_ALGORITHMS = ("kmeans", "skmeans", "kmeans_cosine")
 # Word-vector tables are fixed dictionaries; this is the largest one broadcast.
 MAX_VOCABULARY_ROWS = 5_000_000
+# Largest group of vectors clustered in one task.
+MOST_TASK_VECTORS = 200_000
 
 
 def model_vectors(word_vectors: DataFrame, model: str) -> DataFrame:
@@ -118,8 +121,13 @@ def cluster_vectors(x: np.ndarray, k: int, max_iter: int = 100, algorithm: str =
     return labels, c
 
 
+def large_groups(rows: DataFrame, keys: list[str], most: int = MOST_TASK_VECTORS) -> DataFrame:
+    """Keys of the groups with more than ``most`` rows; the rows need no vectors yet."""
+    return rows.groupBy(*keys).count().where(F.col("count") > most).select(*keys)
+
+
 def cluster_news(vectors: DataFrame, keys: list[str], k: int = 3, max_iter: int = 100,
-                 algorithm: str = "skmeans") -> DataFrame:
+                 algorithm: str = "skmeans", large: DataFrame | None = None) -> DataFrame:
     """Cluster the article vectors of each group (say, a ticker and a sample date).
 
     A group of at most ``k`` articles (and, for the cosine algorithms, no
@@ -129,11 +137,15 @@ def cluster_news(vectors: DataFrame, keys: list[str], k: int = 3, max_iter: int
     window rank.  Larger groups are hash-partitioned and sorted by key and
     run ``cluster_vectors`` group after group inside ``mapInPandas``, which
     avoids a Python call per group; a group holds the articles of one
-    company in one look-back window.  Columns: keys,
-    article_id, cluster, centroid.
+    company in one look-back window.  Groups named in ``large`` (all or some of the
+    keys, see ``large_groups``) are clustered by many tasks instead
+    (``large_clusters``).  Columns: keys, article_id, cluster, centroid.
     """
     if algorithm not in CLUSTER_ALGORITHMS:
         raise ValueError(f"unknown clustering algorithm {algorithm!r}; use one of {CLUSTER_ALGORITHMS}")
+    if large is not None and large.take(1):
+        spread = cluster_across_tasks(vectors.join(large, large.columns, "left_semi"), keys, k, max_iter, algorithm)
+        return cluster_news(vectors.join(large, large.columns, "left_anti"), keys, k, max_iter, algorithm).unionByName(spread)
     key_fields = [vectors.schema[c] for c in keys]
     schema = T.StructType(key_fields + [T.StructField("article_id", T.StringType()),
                                         T.StructField("cluster", T.IntegerType()),

@@ -204,13 +204,16 @@ class WalkForwardPlan:
     def embeddings(self, lexicon: DataFrame | None = None) -> DataFrame:
         return ft.embed_articles(self.tokens, self.word_vectors, self.params.embedding, lexicon)
 
+    @cached_property
+    def recent_news(self) -> DataFrame:
+        """ticker, article_id and every sample_date whose look-back days hold the article."""
+        seen = self.mentions.select("ticker", "article_id", "news_date").distinct()
+        return seen.select("ticker", "article_id", F.explode(F.sequence(
+            F.date_add("news_date", 1), F.date_add("news_date", self.params.look_back))).alias("sample_date"))
+
     def cluster_inputs(self, vectors: DataFrame, samples: DataFrame, keys: list[str]) -> DataFrame:
         """Article vectors of each sample's company in the look-back days before the sample date."""
-        p = self.params
-        seen = self.mentions.select("ticker", "article_id", "news_date").distinct()
-        spread = seen.select("ticker", "article_id", F.explode(F.sequence(
-            F.date_add("news_date", 1), F.date_add("news_date", p.look_back))).alias("sample_date"))
-        rows = spread.join(samples.select(*keys).distinct(), ["ticker", "sample_date"])
+        rows = self.recent_news.join(samples.select(*keys).distinct(), ["ticker", "sample_date"])
         vec_keys = ["article_id"] + (["walk"] if "walk" in keys else [])
         return rows.join(vectors.select(*vec_keys, "vector"), vec_keys)
 
@@ -222,7 +225,8 @@ class WalkForwardPlan:
         else:
             keys = ["walk", "ticker", "sample_date"]
             inputs = self.cluster_inputs(self.embeddings(lexicon), self.tagged, keys)
-        return ft.cluster_news(inputs, keys, p.n_clusters, p.cluster_max_iter, p.cluster_algorithm)
+        large = ft.large_groups(self.recent_news, ["ticker", "sample_date"])
+        return ft.cluster_news(inputs, keys, p.n_clusters, p.cluster_max_iter, p.cluster_algorithm, large)
 
     @cached_property
     def _shared_samples(self) -> DataFrame:
