@@ -14,14 +14,13 @@ from pyspark.sql import types as T
 
 from ..functions.porter import stem_tokens
 from .large_clusters import cluster_across_tasks
-from .util import checked_broadcast
 
 EMBEDDING_MODES = ("classic_we", "sentiment_we", "specialized_we", "live_specialized_we")
 MODE_MODEL = {"classic_we": "classic", "sentiment_we": "sentiment", "specialized_we": "sentiment",
               "live_specialized_we": "sentiment"}
 CLUSTER_ALGORITHMS = ("kmeans", "skmeans", "kmeans_cosine")
-# Word-vector tables are fixed dictionaries; this is the largest one broadcast.
-MAX_VOCABULARY_ROWS = 5_000_000
+# Largest table of word vectors that is broadcast, by its size in memory.
+MOST_BROADCAST_BYTES = 256 << 20
 # Largest group of vectors clustered in one task.
 MOST_TASK_VECTORS = 200_000
 
@@ -32,6 +31,12 @@ def model_vectors(word_vectors: DataFrame, model: str) -> DataFrame:
             .select("term", F.col("vector").cast("array<double>").alias("vector")))
 
 
+def broadcast_vectors(vectors: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+    """``vectors`` (term, vector) marked for broadcast if they take at most ``most_bytes``; larger ones are joined by shuffle."""
+    size = vectors.agg(F.sum(64 + F.octet_length("term") + 8 * F.size("vector"))).first()[0] or 0
+    return F.broadcast(vectors) if size <= most_bytes else vectors
+
+
 def embed_articles(tokens: DataFrame, word_vectors: DataFrame, mode: str = "sentiment_we",
                    lexicon: DataFrame | None = None, keys: Sequence[str] = ("walk",)) -> DataFrame:
     """Mean word vector of each article's tokens: walk, article_id, matched, vector.
@@ -44,7 +49,7 @@ def embed_articles(tokens: DataFrame, word_vectors: DataFrame, mode: str = "sent
     """
     if mode not in EMBEDDING_MODES:
         raise ValueError(f"unknown embedding mode {mode!r}; use one of {EMBEDDING_MODES}")
-    vectors = checked_broadcast(model_vectors(word_vectors, MODE_MODEL[mode]), MAX_VOCABULARY_ROWS)
+    vectors = broadcast_vectors(model_vectors(word_vectors, MODE_MODEL[mode]))
     if lexicon is None:
         counts = (tokens.select("article_id", F.explode("tokens").alias("term"))
                   .groupBy("article_id", "term").count().withColumn("walk", F.lit(None).cast("int")))
