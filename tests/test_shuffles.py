@@ -29,3 +29,10 @@ def test_moves_are_counted_where_their_articles_lie(spark):
     moves = term_moves(mentions, term_lists(tokens, (1, 1)))
     assert sorted((r.ticker, r.term, r.mentions) for r in moves.collect()) == [("AAA", "up", 2), ("BBB", "down", 1)]
     assert not re.search(r"Exchange hashpartitioning\(.*term#", plan_of(moves))
+
+
+def test_window_totals_shuffle_terms_once(spark):
+    rows = spark.createDataFrame([], "term string, news_date date, return_date date, ret double")
+    stats = sc.preaggregated_window_stats(sc.preaggregate(rows, "only_delta", 10), "2024-01-01", "2024-03-01", 28, min_df=10)
+    executed = stats._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning") == 1
