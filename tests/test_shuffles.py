@@ -36,3 +36,9 @@ def test_window_totals_shuffle_terms_once(spark):
     stats = sc.preaggregated_window_stats(sc.preaggregate(rows, "only_delta", 10), "2024-01-01", "2024-03-01", 28, min_df=10)
     executed = stats._jdf.queryExecution().executedPlan().toString()
     assert executed.count("Exchange hashpartitioning") == 1
+
+
+def test_article_vectors_are_plain_sums(spark):
+    tokens = spark.createDataFrame([("a", ["up"])], "article_id string, tokens array<string>")
+    vectors = spark.createDataFrame([("sentiment", "up", [3.0, 0.0])], "model string, term string, vector array<double>")
+    assert "ObjectHashAggregate" not in plan_of(embed_articles(tokens, vectors))
