@@ -1,11 +1,15 @@
 """Terms far outnumber articles, so they are shuffled once at most, and no task keeps a vector per word."""
 
+import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from tonelex.operators import scoring as sc
-from tonelex.operators.features import embed_articles
+from tonelex.operators.features import cluster_news, embed_articles, recent_vectors
 from tonelex.operators.mentions import extract_terms, mention_terms, term_lists
 from tonelex.operators.term_studies import term_moves
+from tonelex.sources.stages import StageStore
 
 
 def plan_of(df) -> str:
@@ -42,3 +46,23 @@ def test_article_vectors_are_plain_sums(spark):
     tokens = spark.createDataFrame([("a", ["up"])], "article_id string, tokens array<string>")
     vectors = spark.createDataFrame([("sentiment", "up", [3.0, 0.0])], "model string, term string, vector array<double>")
     assert "ObjectHashAggregate" not in plan_of(embed_articles(tokens, vectors))
+
+
+def test_stored_tables_are_not_broadcast(spark):
+    stored = StageStore(spark, "test").get("numbers", lambda: spark.range(5))
+    copied = stored.select("id", F.explode(F.sequence(F.lit(1), F.lit(30))).alias("day"))
+    joined = spark.range(3).join(copied, "id")
+    assert joined.count() == 90
+    assert "Broadcast" not in plan_of(joined)
+
+
+def test_vectors_are_copied_to_sample_dates_after_their_shuffle(spark):
+    start = dt.date(2024, 1, 1)
+    day = lambda n: start + dt.timedelta(days=n)
+    news = spark.createDataFrame([("AAA", day(n), f"a{n}", [1.0, float(n)]) for n in range(0, 70, 7)], "ticker string, news_date date, article_id string, vector array<double>")
+    samples = spark.createDataFrame([("AAA", day(n)) for n in range(0, 110, 3)] + [("BBB", day(5))], "ticker string, sample_date date")
+    rows = recent_vectors(news, samples, ["ticker"], 30)
+    expected = {(s.sample_date, n.article_id) for s in samples.where("ticker = 'AAA'").collect() for n in news.collect() if 1 <= (s.sample_date - n.news_date).days <= 30}
+    got = [(r.sample_date, r.article_id) for r in rows.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    assert not re.search(r"Exchange hashpartitioning\(.*sample_date#", plan_of(cluster_news(rows, ["ticker", "sample_date", "stretch"])))
