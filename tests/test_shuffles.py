@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonelex.operators import scoring as sc
 from tonelex.operators.features import cluster_news, embed_articles, recent_vectors
 from tonelex.operators.mentions import extract_terms, mention_terms, term_lists
-from tonelex.operators.term_studies import term_moves
+from tonelex.operators.term_studies import news_spillover, term_moves
 from tonelex.sources.stages import StageStore
 
 
@@ -66,3 +66,9 @@ def test_vectors_are_copied_to_sample_dates_after_their_shuffle(spark):
     got = [(r.sample_date, r.article_id) for r in rows.collect()]
     assert len(got) == len(expected) and set(got) == expected
     assert not re.search(r"Exchange hashpartitioning\(.*sample_date#", plan_of(cluster_news(rows, ["ticker", "sample_date", "stretch"])))
+
+
+def test_moves_of_linked_companies_are_shuffled_once_per_link(spark):
+    news = spark.createDataFrame([], "industry string, ticker string, article_id string, news_date date")
+    returns = spark.createDataFrame([], "ticker string, price_date date, end_date date, ret double")
+    assert not re.search(r"Exchange hashpartitioning\([^)]*peer#\d+, (news_date|moved_on)#", plan_of(news_spillover(news, returns)))
