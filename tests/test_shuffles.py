@@ -3,12 +3,14 @@
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tonelex.operators import scoring as sc
 from tonelex.operators.features import cluster_news, embed_articles, recent_vectors
-from tonelex.operators.mentions import extract_terms, mention_terms, term_lists
+from tonelex.operators.mentions import counted_terms, extract_terms, mention_terms, term_lists
 from tonelex.operators.term_studies import news_spillover, term_moves
+from tonelex.operators.window_terms import SPAN, window_terms
 from tonelex.sources.stages import StageStore
 
 
@@ -42,6 +44,20 @@ def test_window_totals_shuffle_terms_once(spark):
     assert executed.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("most", [1, 2, 1000])
+def test_daily_windows_shuffle_articles_not_terms(spark, most):
+    first, last, day = "2024-01-05", "2024-02-20", dt.date(2024, 1, 1)
+    mentions = spark.createDataFrame([(f"a{i % 20}", day + dt.timedelta(i % 20 * 3), day + dt.timedelta(i % 20 * 3 + i % 4) if i % 5 else None, float(i) if i % 5 else None)
+                                      for i in range(40)], "article_id string, news_date date, return_date date, ret double")
+    words = spark.createDataFrame([(f"a{i}", ["shares", f"w{i % 3}", "rise", "shares"]) for i in range(20)], "article_id string, words array<string>")
+    placed = sc.preaggregate(window_terms(mentions, words, first, last, 28, (1, 2), most=most), "only_delta", 2, ["place"], SPAN, dealt=True)
+    stats = sc.preaggregated_window_stats(placed, first, last, 28, group=["place"], valid=SPAN, min_df=2).drop("place")
+    plain = sc.preaggregate(mention_terms(mentions, counted_terms(words, (1, 2))), "only_delta", 2)
+    expected = sc.preaggregated_window_stats(plain, first, last, 28, min_df=2)
+    assert sorted(map(tuple, stats.select(expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    assert not re.search(r"Exchange hashpartitioning\(.*term#", plan_of(stats))
+
+
 def test_article_vectors_are_plain_sums(spark):
     tokens = spark.createDataFrame([("a", ["up"])], "article_id string, tokens array<string>")
     vectors = spark.createDataFrame([("sentiment", "up", [3.0, 0.0])], "model string, term string, vector array<double>")
